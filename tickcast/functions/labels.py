@@ -17,7 +17,9 @@ def money_text(x: Column) -> Column:
 
 def signed_pct_text(x: Column) -> Column:
     """``+1.23%`` or ``-1.23%``."""
-    return F.concat(F.format_string("%+.2f", F.bround(x, 2)), F.lit("%"))
+    text = fixed(x, 2)
+    return F.concat(F.when(F.startswith(text, F.lit("-")), F.lit("")).otherwise(F.lit("+")),
+                    text, F.lit("%"))
 
 
 def grouped_int_text(x: Column) -> Column:

@@ -1,16 +1,7 @@
-"""Reference SQL of the jobs, for checking them against an independent engine.
-
-Each ``sql/<job>.sql`` file states a job's result in plain SQL over the tables
-registered as views under their own names. The SQL is written for DuckDB.
-"""
+"""Reference SQL of the jobs (see :mod:`tickcast.plans.reference_sql`)."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).with_name("sql")
-
+from tickcast.plans.reference_sql import oracle_queries
 
-def oracle_queries() -> dict[str, str]:
-    """Job name -> reference SQL text."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+__all__ = ["oracle_queries"]
