@@ -53,3 +53,43 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/tickcast/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where an expensive step (a grouped Python fit, say) feeds several
+    consumers; the checkpoint files live below ``spark.checkpoint.dir``, so a
+    lost executor does not force the step to run again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+_SHIPPED_CONF = "tickcast.pythonPackageShipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tickcast`` importable in Python workers (once per application).
+
+    Grouped pandas functions are pickled by reference to their module, so the
+    workers must import this package. It is zipped into a fresh folder below
+    the checkpoint root and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_work_dir(spark, "python-package")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "tickcast.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
