@@ -53,8 +53,25 @@ def usable_models(registry: DataFrame, model_type: str) -> DataFrame:
             .filter((F.col("model_type") == model_type) & F.col("valid")))
 
 
+#: Every column of the metrics log with its type; a log written by one trainer
+#: only may lack the other layout's columns.
+RUN_LOG_TYPES = {"run_id": "bigint", "symbol": "string", "logged_at": "timestamp_ntz",
+                 "model_type": "string", "mse": "double", "r2": "double", "samples": "bigint",
+                 "prediction_accuracy": "double", "train_mse": "double", "test_mse": "double",
+                 "train_r2": "double", "test_r2": "double", "train_direction_accuracy": "double",
+                 "test_direction_accuracy": "double", "features": "string",
+                 "sequence_length": "int", "epochs": "int"}
+
+
+def full_run_log(runs: DataFrame) -> DataFrame:
+    """The metrics log with every column of both layouts (missing ones NULL)."""
+    return runs.select(*[F.col(c).cast(t) if c in runs.columns else F.lit(None).cast(t).alias(c)
+                         for c, t in RUN_LOG_TYPES.items()])
+
+
 def unified_runs(runs: DataFrame) -> DataFrame:
     """Both log layouts as one: forest rows become model_type ``forest``."""
+    runs = full_run_log(runs)
     forest = F.col("model_type").isNull()
 
     def pick(forest_col: str | None, seq_col: str) -> Column:

@@ -36,12 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, stores written by the jobs and lineage cuts all live
-    below it, so on a cluster it must be a shared file system. The setting is
-    required; the library never falls back to a machine-local folder.
+    below it, so on a cluster it must be a shared file system. It is read from
+    the session (or the checkpoint folder already set on its SparkContext);
+    the library never falls back to a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")
