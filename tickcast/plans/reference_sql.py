@@ -599,6 +599,96 @@ SELECT t.tick_id, t.symbol, m.model_id,
          AS scaled
 FROM t JOIN m ON t.symbol = m.symbol"""
 
+STREAM_FEATURES_SQL = TICK_FEATURE_TABLE_SQL
+
+STREAM_LATEST_QUOTE_SQL = "WITH " + _TICKS + """
+SELECT symbol, tick_id, ts, current_price, open, high, low, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, tick_id DESC) AS rn
+  FROM t) WHERE rn = 1"""
+
+STREAM_BARS_5MIN_SQL = "WITH " + _TICKS + """
+SELECT symbol, time_bucket(INTERVAL 5 MINUTES, ts) AS window_start, count(*) AS ticks,
+       arg_min(current_price, (ts, tick_id)) AS open, max(current_price) AS high,
+       min(current_price) AS low, arg_max(current_price, (ts, tick_id)) AS close,
+       avg(current_price) AS mean
+FROM t WHERE current_price IS NOT NULL GROUP BY ALL"""
+
+_LAST_TICK = f"""lt AS (SELECT symbol, current_price AS latest_price, volume AS latest_volume,
+                  ts AS last_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, tick_id DESC) rn
+  FROM t WHERE ts <= {_AS_OF}) WHERE rn = 1),
+hc AS (SELECT lt.symbol, latest_price, latest_volume, last_ts, pc.prev_close,
+              latest_price - pc.prev_close AS change,
+              (latest_price - pc.prev_close) / NULLIF(pc.prev_close, 0) * 100 AS change_pct
+       FROM lt LEFT JOIN pc ON lt.symbol = pc.symbol)"""
+
+QUOTE_LABELS_SQL = "WITH " + _TICKS + ",\n" + _PREV_CLOSE + ",\n" + _STALENESS + ",\n" + _LAST_TICK + """
+SELECT hc.symbol, '$' || printf('%.2f', latest_price) AS price_text,
+       '$' || printf('%.2f', prev_close) AS prev_close_text,
+       printf('%+.2f', change_pct) || '%' AS change_text,
+       format('{:,.0f}', latest_volume) AS volume_text,
+       CASE WHEN minutes_since_change < 60 THEN printf('%.1f', minutes_since_change) || ' mins ago'
+            ELSE printf('%.1f', minutes_since_change / 60) || ' hours ago' END AS last_change_text,
+       strftime(last_ts, '%Y-%m-%d %H:%M:%S') AS ts_text
+FROM hc LEFT JOIN staleness s ON hc.symbol = s.symbol"""
+
+DASHBOARD_SNAPSHOT_SQL = ("WITH " + _QUOTES + ",\n" + _PREV_CLOSE + ",\n" + _STALENESS + ",\n"
+                          + _LAST_TICK + ",\n" + _UNIFIED_RUNS + ",\n" + _LATEST_RUN + r""",
+labels AS (
+  SELECT s.symbol, CASE WHEN i.name IS NULL OR i.name = '' THEN s.symbol
+                        ELSE s.symbol || ' - ' || i.name END AS label
+  FROM (SELECT DISTINCT symbol FROM quote_ticks) s
+  LEFT JOIN (SELECT symbol, regexp_replace(trim(name), '\s+', ' ', 'g') AS name
+             FROM instruments) i ON s.symbol = i.symbol),
+ks AS (SELECT symbol, (high_price - current_price) / NULLIF(high_price, 0) * 100 AS pct_from_high,
+              (current_price - low_price) / NULLIF(low_price, 0) * 100 AS pct_from_low FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, seq DESC) rn
+  FROM q WHERE ts <= """ + _AS_OF + """) WHERE rn = 1),
+ac AS (SELECT symbol, avg(confidence) AS avg_confidence FROM forecasts
+       WHERE made_at <= """ + _AS_OF + """ GROUP BY symbol)
+SELECT hc.symbol, labels.label, hc.latest_price, hc.latest_volume, hc.prev_close, hc.change,
+       hc.change_pct, ks.pct_from_high, ks.pct_from_low, st.minutes_since_change, st.stale,
+       true AS market_open, lr.r2, lr.accuracy, lr.logged_at AS metrics_at, ac.avg_confidence
+FROM hc LEFT JOIN labels ON hc.symbol = labels.symbol LEFT JOIN ks ON hc.symbol = ks.symbol
+LEFT JOIN staleness st ON hc.symbol = st.symbol LEFT JOIN lr ON hc.symbol = lr.symbol
+LEFT JOIN ac ON hc.symbol = ac.symbol""")
+
+_SPLIT = _BAR_FEATURES + """,
+split_rows AS (
+  SELECT *, CASE WHEN row_number() OVER (PARTITION BY symbol ORDER BY bar_ts)
+                      > count(*) OVER (PARTITION BY symbol)
+                        - ceil(0.2 * count(*) OVER (PARTITION BY symbol))
+                 THEN 'test' ELSE 'train' END AS split
+  FROM features)"""
+
+TRAINING_SEQUENCES_SQL = "WITH " + _SPLIT + """,
+v AS (SELECT *, [prev_close_price, open_price, high_price, low_price, price_change,
+                 price_change_pct, high_low_diff, close_open_diff, ma5, ma10, volatility5,
+                 momentum] AS vec FROM split_rows),
+s AS (SELECT symbol, bar_date, bar_ts, split, current_price AS label,
+             list(vec) OVER (PARTITION BY symbol, split ORDER BY bar_ts
+                             ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS steps
+      FROM v),
+k AS (SELECT *, row_number() OVER (PARTITION BY symbol, split ORDER BY bar_ts) AS i,
+             count(*) OVER (PARTITION BY symbol, split) AS k
+      FROM s WHERE len(steps) = 5)
+SELECT symbol, bar_date,
+       CASE WHEN split = 'test' THEN 'test' WHEN i > floor(0.8 * k) THEN 'validation'
+            ELSE 'train' END AS sample_set, steps, label
+FROM k"""
+
+SCALER_STATISTICS_SQL = "WITH " + _SPLIT + """,
+tr AS (SELECT symbol, prev_close_price, open_price, high_price, low_price, price_change,
+              price_change_pct, high_low_diff, close_open_diff, ma5, ma10, volatility5, momentum
+       FROM split_rows WHERE split = 'train'),
+long AS (UNPIVOT tr ON prev_close_price, open_price, high_price, low_price, price_change,
+                      price_change_pct, high_low_diff, close_open_diff, ma5, ma10, volatility5,
+                      momentum INTO NAME feature VALUE v)
+SELECT symbol, feature, count(*) AS n, avg(v) AS mean, stddev_pop(v) AS std,
+       CASE WHEN stddev_pop(v) = 0 THEN 1.0 ELSE stddev_pop(v) END AS scale
+FROM long GROUP BY symbol, feature"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> reference SQL text, for every job SQL can state."""
     out = {}
