@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 from tickcast.functions.signals import model_confidence, signal_columns
 from tickcast.operators import series
 from tickcast.operators.evaluation import finish_metrics, metric_aggregates, step_match
+from tickcast.session import materialize
 
 #: Share of the rows held out for testing.
 TEST_SHARE = 0.2
 
 
 def ma5_baseline_signals(features: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
-    """One row per symbol with feature rows (see the module docstring)."""
-    base = features.select("symbol", "ts", "seq", "current_price", "ma5")
+    """One row per symbol with feature rows (see the module docstring).
+
+    The feature rows are computed once and checkpointed, since positions,
+    buckets and neighbours each read them again.
+    """
+    base = materialize(features.select("symbol", "ts", "seq", "current_price", "ma5"))
     b = series.assign_buckets(base, rows_per_bucket=rows_per_bucket)
     p = series.with_positions(b)
     h = series.with_row_halo(p, 2)
