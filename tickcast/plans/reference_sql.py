@@ -689,6 +689,46 @@ SELECT symbol, feature, count(*) AS n, avg(v) AS mean, stddev_pop(v) AS std,
 FROM long GROUP BY symbol, feature"""
 
 
+_PAYLOAD_FIELD = """CASE WHEN json_exists(body, '$.{k}')
+            THEN TRY_CAST(json_extract_string(body, '$.{k}') AS DOUBLE) ELSE 0.0 END"""
+
+COLLECT_QUOTE_PAYLOADS_SQL = """
+WITH p AS (SELECT *, body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT' AS ok
+           FROM quote_payloads),
+d AS (SELECT payload_id, symbol, fetched_at AS ts,
+             TRY_CAST(json_extract_string(body, '$.t') AS DOUBLE) AS t,
+             TRY_CAST(json_extract_string(body, '$.c') AS DOUBLE) AS current_price,
+             """ + _PAYLOAD_FIELD.format(k="o") + """ AS open_price,
+             """ + _PAYLOAD_FIELD.format(k="h") + """ AS high_price,
+             """ + _PAYLOAD_FIELD.format(k="l") + """ AS low_price,
+             """ + _PAYLOAD_FIELD.format(k="pc") + """ AS prev_close_price,
+             """ + _PAYLOAD_FIELD.format(k="v") + """ AS volume
+      FROM p WHERE ok)
+SELECT payload_id, symbol, ts,
+       CASE WHEN t IS NOT NULL AND t <> 0 THEN make_timestamp(CAST(t * 1000000 AS BIGINT)) END
+         AS quote_time,
+       current_price, open_price, high_price, low_price, prev_close_price, volume
+FROM d WHERE current_price > 0"""
+
+CONSUME_QUOTE_MESSAGES_SQL = """
+WITH m AS (SELECT message_id, msg_value, broker_ts,
+                  replace(msg_value, 'NaN', 'null') AS v FROM quote_messages),
+d AS (SELECT message_id, msg_value, broker_ts,
+             json_extract_string(v, '$.symbol') AS symbol,
+             TRY_CAST(json_extract_string(v, '$.timestamp') AS TIMESTAMP) AS ts,
+             TRY_CAST(json_extract_string(v, '$.current_price') AS DOUBLE) AS current_price,
+             TRY_CAST(json_extract_string(v, '$.open') AS DOUBLE) AS open_price,
+             TRY_CAST(json_extract_string(v, '$.high') AS DOUBLE) AS high_price,
+             TRY_CAST(json_extract_string(v, '$.low') AS DOUBLE) AS low_price,
+             TRY_CAST(json_extract_string(v, '$.volume') AS DOUBLE) AS volume
+      FROM m WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT'),
+a AS (SELECT *, row_number() OVER (PARTITION BY msg_value ORDER BY message_id) AS rn FROM d
+      WHERE symbol IS NOT NULL AND ts IS NOT NULL AND current_price IS NOT NULL
+        AND NOT isnan(current_price))
+SELECT message_id, symbol, ts, current_price, open_price, high_price, low_price, volume, broker_ts
+FROM a WHERE rn = 1"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> reference SQL text, for every job SQL can state."""
     out = {}

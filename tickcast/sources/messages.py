@@ -79,19 +79,22 @@ PAYLOAD_QUOTE_COLUMNS = ["payload_id", "symbol", "ts", "quote_time", "current_pr
                          "open_price", "high_price", "low_price", "prev_close_price", "volume"]
 
 MESSAGE_SCHEMA = ("timestamp string, symbol string, current_price string, open string, "
-                  "high string, low string, volume string")
+                  "high string, low string, volume string, _corrupt string")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Quote rows and reject reasons from broker messages.
 
-    Accepted: the value parses, ``symbol`` is present, ``timestamp`` parses
+    Accepted: the value parses as a JSON object (NaN tokens allowed),
+    ``symbol`` is present, ``timestamp`` parses
     (ISO text with or without fraction) and ``current_price`` is a number
     other than NaN. Adds ``reason`` (NULL when accepted).
     """
     value = F.col("msg_value")
-    obj = is_json_object(value)
-    parsed = F.from_json(value, MESSAGE_SCHEMA)
+    # The JSON reader accepts NaN tokens; text it cannot read lands in _corrupt.
+    parsed = F.from_json(value, MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt",
+                                                 "mode": "PERMISSIVE"})
+    obj = F.startswith(F.ltrim(value), F.lit("{")) & parsed["_corrupt"].isNull()
 
     def number(name: str) -> Column:
         x = parsed[name].try_cast("double")
@@ -99,7 +102,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     ts = F.try_to_timestamp(F.regexp_replace(parsed["timestamp"], "T", " ")).cast("timestamp_ntz")
     price = number("current_price")
-    reason = (F.when(value.isNull() | ~obj | obj.isNull(), F.lit("malformed_json"))
+    reason = (F.when(value.isNull() | ~F.coalesce(obj, F.lit(False)), F.lit("malformed_json"))
               .when(parsed["symbol"].isNull(), F.lit("missing_symbol"))
               .when(ts.isNull(), F.lit("bad_timestamp"))
               .when(price.isNull(), F.lit("bad_price")))
