@@ -21,6 +21,8 @@ small per-bucket table, so no task ever holds more than one bucket.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -148,13 +150,20 @@ def with_positions(df: DataFrame, key: str = "symbol",
             .drop("_before"))
 
 
-#: Rows per chunk of :func:`linear_recurrence`, and how many earlier chunks
-#: feed a chunk's carry. With decay at most 25/27 a chunk shrinks older terms
-#: by 1e-34 or more, so three chunks of carry are exact in double precision.
+#: Rows per chunk of :func:`linear_recurrence`, and the least number of earlier
+#: chunks that feed a chunk's carry. Enough chunks are taken for the oldest one
+#: to weigh less than 1e-17, so the carry is exact in double precision.
 EMA_CHUNK = 1024
 EMA_CARRY_CHUNKS = 3
 
 
+def carry_chunks(decay: float, chunk: int = EMA_CHUNK) -> int:
+    shrink = chunk * math.log(decay) if 0 < decay < 1 else -math.inf
+    if shrink == -math.inf:
+        return EMA_CARRY_CHUNKS
+    return max(EMA_CARRY_CHUNKS, math.ceil(math.log(1e-17) / shrink) + 1)
+
+
 def linear_recurrence(df: DataFrame, value: str, decay: float, out: str,
                       key: str = "symbol", order: tuple[str, ...] = ("ts", "seq"),
                       pos: str = "_pos") -> DataFrame:
@@ -184,11 +193,12 @@ def linear_recurrence(df: DataFrame, value: str, decay: float, out: str,
              .agg(F.max_by("_local", "_i").alias("_last")))
     big_d = decay ** chunk_size
     carries = (lasts
-               .withColumn("_m", F.explode(F.sequence(F.lit(1), F.lit(EMA_CARRY_CHUNKS))))
+               .withColumn("_m", F.explode(F.sequence(F.lit(1), F.lit(carry_chunks(decay)))))
                .select(key, (F.col("_chunk") + F.col("_m")).alias("_chunk"),
                        (F.col("_last") * F.pow(F.lit(big_d), F.col("_m") - 1)).alias("_part"))
                .groupBy(key, "_chunk").agg(F.sum("_part").alias("_carry")))
+    value_at = F.col("_local") + F.coalesce(
+        F.pow(F.lit(decay), F.col("_i")) * F.col("_carry"), F.lit(0.0))
     return (data.join(carries, [key, "_chunk"], "left")
-            .withColumn(out, F.col("_local") + F.coalesce(
-                F.pow(F.lit(decay), F.col("_i")) * F.col("_carry"), F.lit(0.0)))
+            .withColumn(out, F.when(F.col(pos) == 1, F.col(value)).otherwise(value_at))
             .drop("_chunk", "_i", "_local", "_carry"))

@@ -729,6 +729,25 @@ SELECT message_id, symbol, ts, current_price, open_price, high_price, low_price,
 FROM a WHERE rn = 1"""
 
 
+MACD_SQL = """
+WITH RECURSIVE s AS (
+  SELECT tick_id, symbol, ts, current_price AS p,
+         row_number() OVER (PARTITION BY symbol ORDER BY ts, tick_id) AS i
+  FROM (SELECT DISTINCT tick_id, symbol, ts, current_price FROM quote_ticks)
+  WHERE current_price IS NOT NULL),
+e(symbol, i, tick_id, ts, fast, slow, line, sig) AS (
+  SELECT symbol, i, tick_id, ts, p, p, 0.0::DOUBLE, 0.0::DOUBLE FROM s WHERE i = 1
+  UNION ALL
+  SELECT s.symbol, s.i, s.tick_id, s.ts,
+         (2.0::DOUBLE / 13) * s.p + (11.0::DOUBLE / 13) * e.fast,
+         (2.0::DOUBLE / 27) * s.p + (25.0::DOUBLE / 27) * e.slow,
+         ((2.0::DOUBLE / 13) * s.p + (11.0::DOUBLE / 13) * e.fast) - ((2.0::DOUBLE / 27) * s.p + (25.0::DOUBLE / 27) * e.slow),
+         0.2::DOUBLE * (((2.0::DOUBLE / 13) * s.p + (11.0::DOUBLE / 13) * e.fast)
+                - ((2.0::DOUBLE / 27) * s.p + (25.0::DOUBLE / 27) * e.slow)) + 0.8::DOUBLE * e.sig
+  FROM e JOIN s ON s.symbol = e.symbol AND s.i = e.i + 1)
+SELECT tick_id, symbol, ts, line AS macd, sig AS signal, line - sig AS histogram FROM e"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> reference SQL text, for every job SQL can state."""
     out = {}
