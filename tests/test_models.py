@@ -130,3 +130,13 @@ def test_forest_job_gates_fits_and_scores(spark, scratch):
     row = scored.filter("symbol = 'AAA'").orderBy("seq").first()
     assert row.predicted_price == pytest.approx(row.current_price, abs=1.5)
     assert row.action in {"BUY", "SELL", "HOLD"}
+
+
+def test_very_large_symbols_use_the_distributed_learner(spark):
+    t = learnable_ticks(spark, n=150)
+    result = modeling.train_forests(t, n_trees=10, trees_per_task=5, local_fit_max_rows=100)
+    status = {r.symbol: r for r in result["status"].collect()}
+    assert set(result["distributed_models"]) == {"AAA", "BBB"}
+    assert all(s.status == "success" for s in status.values())
+    assert result["predictions"].count() == 2 * 30
+    assert all(s.test_mse < 5.0 for s in status.values())

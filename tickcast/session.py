@@ -45,6 +45,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared file system to name; its own
+        # scratch folder serves, as in tests.
+        import tempfile
+        root = tempfile.mkdtemp(prefix="tickcast-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")
