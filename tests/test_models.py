@@ -140,3 +140,29 @@ def test_very_large_symbols_use_the_distributed_learner(spark):
     assert all(s.status == "success" for s in status.values())
     assert result["predictions"].count() == 2 * 30
     assert all(s.test_mse < 5.0 for s in status.values())
+
+
+def test_sequence_models_fit_save_and_predict_again(spark, tables_root, scratch):
+    from tickcast.operators import sequence_models as sm
+    from tickcast.plans import sequences, stores
+
+    folder = os.path.join(tables_root, "sf0.001")
+    bars = sequences.bar_history(spark, folder)
+    result = sm.train_sequence_models(bars, None, force=True)
+    status = {r.symbol: r for r in result["status"].collect()}
+    fitted = [s for s, r in status.items() if r.status == "success"]
+    assert fitted and all(1 <= status[s].epochs <= 100 for s in fitted)
+    reg = stores.save_sequence_models(result, None, os.path.join(scratch, "registry"),
+                                      os.path.join(scratch, "weights"),
+                                      os.path.join(scratch, "runs"))
+    assert reg.count() == len(fitted)
+    runs = spark.read.parquet(os.path.join(scratch, "runs")).collect()
+    assert {r.sequence_length for r in runs} == {5} and runs[0].features.count(",") == 11
+    weights = spark.read.parquet(os.path.join(scratch, "weights"))
+    models = (spark.read.parquet(os.path.join(scratch, "registry"))
+              .join(weights.select("model_id", "weights"), "model_id"))
+    again = sequences.sequence_forecasts(bars, models).toPandas()
+    first = result["predictions"].toPandas()
+    merged = first.merge(again, on=["symbol", "bar_date"], suffixes=("", "_again"))
+    assert len(merged) == len(first)
+    assert np.allclose(merged["predicted"], merged["predicted_again"])

@@ -111,3 +111,30 @@ def test_ledger_paths_match_exactly(spark):
     other = spark.createDataFrame([("landing/c/Q_update_1_20260105_000000.csv",
                                     dt.datetime(2026, 1, 6))], "file_path string, processed_at timestamp_ntz")
     assert files.unprocessed_files(t, bars, other).count() == 1
+
+
+def test_bar_history_replacement_keeps_other_symbols(spark, tables_root, scratch):
+    from tickcast.plans import bars, stores
+
+    folder = os.path.join(tables_root, "sf0.001")
+    merged = bars.bar_history_merge(spark, folder)
+    out = os.path.join(scratch, "bars")
+    stores.write_bar_history(spark, merged, out)
+    first = merged.select("symbol").first().symbol
+    one = merged.filter(F.col("symbol") == first).limit(3)
+    stores.write_bar_history(spark, one, out)
+    back = spark.read.parquet(out)
+    assert back.filter(F.col("symbol") == first).count() == 3
+    assert back.filter(F.col("symbol") != first).count() == \
+        merged.filter(F.col("symbol") != first).count()
+
+
+def test_validation_split_writes_both_tables(spark, tables_root, scratch):
+    from tickcast.plans import quotes, stores
+
+    tagged = quotes.quote_validation(spark, os.path.join(tables_root, "sf0.001"))
+    stores.split_by_reason(tagged, os.path.join(scratch, "clean"), os.path.join(scratch, "bad"))
+    clean = spark.read.parquet(os.path.join(scratch, "clean")).count()
+    bad = spark.read.parquet(os.path.join(scratch, "bad")).count()
+    assert clean + bad == tagged.count()
+    assert clean == tagged.filter("reason is null").count()
