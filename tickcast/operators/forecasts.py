@@ -17,9 +17,6 @@ from tickcast.operators.evaluation import ordered_pair_metrics
 from tickcast.operators.registry import symbol_confidence
 from tickcast.operators.snapshots import last_rows, up_to
 
-SIGNAL_COLUMNS = ["pct", "threshold", "action", "strength"]
-
-
 def forecast_signals(forecasts: DataFrame, ticks: DataFrame) -> DataFrame:
     """A BUY/SELL/HOLD signal for every logged forecast of a known tick."""
     f = forecasts.filter(F.col("predicted_price").isNotNull()).select(
@@ -63,12 +60,10 @@ def current_trade_signals(forecasts: DataFrame, ticks: DataFrame, runs: DataFram
     conf = symbol_confidence(runs)
     out = (newest.join(price, "symbol", "left").join(conf, "symbol", "left")
            .withColumn("confidence", F.coalesce("confidence", F.lit(0.0))))
-    return out.select("symbol", "forecast_id", "current_price", "predicted_price",
-                      *signal_columns(F.col("predicted_price"), F.col("current_price"),
-                                      F.col("confidence"), with_text=True)[:1],
-                      "confidence",
-                      *signal_columns(F.col("predicted_price"), F.col("current_price"),
-                                      F.col("confidence"), with_text=True)[1:])
+    pct, threshold, action, strength, text = signal_columns(
+        F.col("predicted_price"), F.col("current_price"), F.col("confidence"), with_text=True)
+    return out.select("symbol", "forecast_id", "current_price", "predicted_price", pct,
+                      "confidence", threshold, action, strength, text)
 
 
 def newest_forecast_per_tick(forecasts: DataFrame) -> DataFrame:
@@ -82,7 +77,8 @@ def newest_forecast_per_tick(forecasts: DataFrame) -> DataFrame:
 def actual_vs_predicted(ticks: DataFrame, forecasts: DataFrame, n: int = 10) -> DataFrame:
     """Each symbol's last ``n`` ticks beside the newest forecast made for them."""
     last = last_rows(ticks.select("symbol", "tick_id", "ts", "current_price"), n, "_r")
-    return (last.join(newest_forecast_per_tick(forecasts), "tick_id", "left")
+    wanted = forecasts.join(last.select("tick_id"), "tick_id", "left_semi")
+    return (last.join(newest_forecast_per_tick(wanted), "tick_id", "left")
             .select("symbol", "tick_id", "ts", F.col("current_price").alias("actual_price"),
                     "forecast_id", "predicted_price"))
 

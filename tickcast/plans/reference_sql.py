@@ -344,7 +344,8 @@ _BAR_FEATURES = _BARS + ",\n" + _features("merged", "bar_ts", "bar_ts", "symbol,
 BAR_FEATURE_TABLE_SQL = "WITH " + _BAR_FEATURES + "\nSELECT * FROM features"
 
 MISSING_TRADING_DAYS_SQL = "WITH " + _BARS + """,
-span AS (SELECT symbol, min(bar_date) AS a, max(bar_date) AS z FROM merged GROUP BY symbol),
+span AS (SELECT symbol, min(bar_date) AS a, max(bar_date) AS z FROM merged
+         WHERE isodow(bar_date) <= 5 GROUP BY symbol),
 days AS (SELECT symbol, CAST(unnest(generate_series(a, z, INTERVAL 1 DAY)) AS DATE) AS trade_date
          FROM span)
 SELECT symbol, trade_date FROM days
