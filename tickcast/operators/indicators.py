@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickcast.operators import series
 from tickcast.operators.snapshots import price_changes
+from tickcast.session import materialize
 
 
 def priced_series(ticks: DataFrame) -> DataFrame:
@@ -107,13 +108,18 @@ MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
 
 def macd(ticks: DataFrame, fast: int = MACD_FAST, slow: int = MACD_SLOW,
          signal: int = MACD_SIGNAL, rows_per_bucket: int | None = None) -> DataFrame:
-    """MACD line, signal line and histogram, each EMA seeded with its first value."""
+    """MACD line, signal line and histogram, each EMA seeded with its first value.
+
+    Both price averages come from one chunked pass; the line is checkpointed
+    before the signal pass reads it twice (chunk sums and carries).
+    """
     s = priced_series(ticks)
     b = series.assign_buckets(s, rows_per_bucket=rows_per_bucket)
     p = series.with_positions(b)
-    e = series.linear_recurrence(p, "current_price", ema_decay(fast), "_fast")
-    e = series.linear_recurrence(e, "current_price", ema_decay(slow), "_slow")
-    e = e.withColumn("macd", F.col("_fast") - F.col("_slow"))
+    e = series.linear_recurrences(p, [("current_price", ema_decay(fast), "_fast"),
+                                      ("current_price", ema_decay(slow), "_slow")])
+    e = materialize(e.withColumn("macd", F.col("_fast") - F.col("_slow"))
+                    .select("tick_id", "symbol", "ts", "seq", "_pos", "macd"))
     e = series.linear_recurrence(e, "macd", ema_decay(signal), "signal")
     return e.select("tick_id", "symbol", "ts", "macd", "signal",
                     (F.col("macd") - F.col("signal")).alias("histogram"))

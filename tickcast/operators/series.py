@@ -169,6 +169,16 @@ def linear_recurrence(df: DataFrame, value: str, decay: float, out: str,
                       pos: str = "_pos") -> DataFrame:
     """Exponential moving average ``e1 = x1; ei = (1-d)*xi + d*e(i-1)``.
 
+    See :func:`linear_recurrences`, which computes several in one pass.
+    """
+    return linear_recurrences(df, [(value, decay, out)], key, order, pos)
+
+
+def linear_recurrences(df: DataFrame, specs: list[tuple[str, float, str]],
+                       key: str = "symbol", order: tuple[str, ...] = ("ts", "seq"),
+                       pos: str = "_pos") -> DataFrame:
+    """Exponential moving averages ``(value, decay, out)`` over the same series at once.
+
     ``df`` must carry global positions ``pos`` (from :func:`with_positions`).
     The series is cut into chunks of :data:`EMA_CHUNK` rows. Inside a chunk
     the recurrence is a running sum, ``e_i = d^i * sum_t w_t x_t d^-t``, with
@@ -177,28 +187,33 @@ def linear_recurrence(df: DataFrame, value: str, decay: float, out: str,
     ``L`` is a chunk's last running value; it is formed by an aggregate over
     the previous chunks, not by a window over the whole key.
     """
-    a = 1.0 - decay
     chunk_size = EMA_CHUNK
     idx = F.col(pos) - 1
     data = (df.withColumn("_chunk", F.floor(idx / chunk_size).cast("long"))
             .withColumn("_i", (idx % chunk_size + 1).cast("int")))
-    weight = F.when(F.col(pos) == 1, F.lit(1.0)).otherwise(F.lit(a))
     running = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0)
-    data = data.withColumn(
-        "_local",
-        F.pow(F.lit(decay), F.col("_i"))
-        * F.sum(weight * F.col(value) * F.pow(F.lit(decay), -F.col("_i"))).over(running))
-    lasts = (data.groupBy(key, "_chunk")
-             .agg(F.max_by("_local", "_i").alias("_last")))
-    big_d = decay ** chunk_size
-    carries = (lasts
-               .withColumn("_m", F.explode(F.sequence(F.lit(1), F.lit(carry_chunks(decay)))))
-               .select(key, (F.col("_chunk") + F.col("_m")).alias("_chunk"),
-                       (F.col("_last") * F.pow(F.lit(big_d), F.col("_m") - 1)).alias("_part"))
-               .groupBy(key, "_chunk").agg(F.sum("_part").alias("_carry")))
-    value_at = F.col("_local") + F.coalesce(
-        F.pow(F.lit(decay), F.col("_i")) * F.col("_carry"), F.lit(0.0))
-    return (data.join(carries, [key, "_chunk"], "left")
-            .withColumn(out, F.when(F.col(pos) == 1, F.col(value)).otherwise(value_at))
-            .drop("_chunk", "_i", "_local", "_carry"))
+    for n, (value, decay, _) in enumerate(specs):
+        weight = F.when(F.col(pos) == 1, F.lit(1.0)).otherwise(F.lit(1.0 - decay))
+        data = data.withColumn(
+            f"_local{n}",
+            F.pow(F.lit(decay), F.col("_i"))
+            * F.sum(weight * F.col(value) * F.pow(F.lit(decay), -F.col("_i"))).over(running))
+    lasts = data.groupBy(key, "_chunk").agg(
+        *[F.max_by(f"_local{n}", "_i").alias(f"_last{n}") for n in range(len(specs))])
+    most = max(carry_chunks(decay) for _, decay, _ in specs)
+    shifted = (lasts.withColumn("_m", F.explode(F.sequence(F.lit(1), F.lit(most))))
+               .select(key, (F.col("_chunk") + F.col("_m")).alias("_chunk"), "_m",
+                       *[f"_last{n}" for n in range(len(specs))]))
+    carries = shifted.groupBy(key, "_chunk").agg(
+        *[F.sum(F.col(f"_last{n}") * F.pow(F.lit(decay ** chunk_size), F.col("_m") - 1))
+          .alias(f"_carry{n}") for n, (_, decay, _) in enumerate(specs)])
+    out_df = data.join(carries, [key, "_chunk"], "left")
+    for n, (value, decay, out) in enumerate(specs):
+        value_at = F.col(f"_local{n}") + F.coalesce(
+            F.pow(F.lit(decay), F.col("_i")) * F.col(f"_carry{n}"), F.lit(0.0))
+        out_df = out_df.withColumn(out, F.when(F.col(pos) == 1, F.col(value))
+                                   .otherwise(value_at))
+    helpers = ["_chunk", "_i"] + [f"{p}{n}" for n in range(len(specs))
+                                  for p in ("_local", "_carry")]
+    return out_df.drop(*helpers)
