@@ -110,3 +110,30 @@ def test_bar_stream_counts_every_timely_tick(spark, tables_root, scratch):
                     for s, w in zip(merged.symbol, merged.window_start)]]
     assert (exact.ticks == exact.ticks_g).all()
     assert np.allclose(exact.high, exact.high_g)
+
+
+def test_continuous_retrain_fits_then_updates(spark, tables_root, scratch):
+    from tickcast.streaming import retrain
+
+    bars = pq.read_table(os.path.join(tables_root, "sf0.001", "daily_bars.parquet")).to_pandas()
+    bulk = bars[bars.file_path.str.contains("_stock_data")]
+    updates = bars[~bars.file_path.str.contains("_stock_data")]
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    pq.write_table(pa.Table.from_pandas(bulk, preserve_index=False),
+                   os.path.join(src, "daily_bars-000.parquet"))
+    run = StreamRun(spark, "retrain", os.path.join(scratch, "run"))
+    run_until_caught_up(retrain.start_retrain(spark, src, run, {"availableNow": True}))
+    pq.write_table(pa.Table.from_pandas(updates, preserve_index=False),
+                   os.path.join(src, "daily_bars-001.parquet"))
+    run_until_caught_up(retrain.start_retrain(spark, src, run, {"availableNow": True}))
+    log = spark.read.parquet(run.path("runs")).toPandas()
+    fits = log[(log.batch_id == 0) & (log.action == "fit")]
+    assert (fits.status == "success").any()
+    later = log[log.batch_id == 1]
+    assert set(later.action) == {"update", "fit"} or set(later.action) == {"update"}
+    fitted = set(fits[fits.status == "success"].symbol)
+    assert fitted <= set(later[later.action == "update"].symbol)
+    assert (later[later.action == "update"].status == "updated").any()
+    models = retrain.stored_models(spark, run).toPandas()
+    assert set(models.symbol) >= fitted
