@@ -49,11 +49,14 @@ def same_rows(a: pd.DataFrame, b: pd.DataFrame, columns: list[str]) -> bool:
     return True
 
 
-def test_feature_stream_equals_batch(spark, tables_root, scratch):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_feature_stream_equals_batch(spark, tables_root, scratch, scale):
+    if not os.path.isdir(os.path.join(tables_root, scale)):
+        pytest.skip(f"no {scale} tables")
     src = os.path.join(scratch, "src")
-    land(arrival_order(tables_root), "quote_ticks", src, 5)
+    land(arrival_order(tables_root, scale), "quote_ticks", src, 5)
     got = features.stream_features(spark, src, os.path.join(scratch, "run")).toPandas()
-    want = tick_feature_table(spark, os.path.join(tables_root, "sf0.001")).toPandas()
+    want = tick_feature_table(spark, os.path.join(tables_root, scale)).toPandas()
     assert same_rows(got, want, list(want.columns))
 
 
