@@ -140,3 +140,23 @@ def test_continuous_retrain_fits_then_updates(spark, tables_root, scratch):
     assert (later[later.action == "update"].status == "updated").any()
     models = retrain.stored_models(spark, run).toPandas()
     assert set(models.symbol) >= fitted
+
+
+def test_consumer_drops_resends_across_batches(spark, tables_root, scratch):
+    from tickcast.sources.messages import MESSAGE_QUOTE_COLUMNS, decode_messages, drop_resent
+    from tickcast.streaming import consumer
+
+    messages = pq.read_table(os.path.join(tables_root, "sf0.001",
+                                          "quote_messages.parquet")).to_pandas()
+    messages = messages.sort_values("broker_ts").reset_index(drop=True)
+    src = os.path.join(scratch, "src")
+    land(messages, "quote_messages", src, 3, 0, 2)
+    run = StreamRun(spark, "consume", os.path.join(scratch, "run"))
+    run_until_caught_up(consumer.start_message_consumer(spark, src, run))
+    land(messages, "quote_messages", src, 3, 2, 3)
+    run_until_caught_up(consumer.start_message_consumer(spark, src, run))
+    got = consumer.consumed_quotes(spark, run).toPandas()
+    batch = drop_resent(decode_messages(read_table(spark, os.path.join(tables_root, "sf0.001"),
+                                                   "quote_messages")))
+    want = batch.select(*MESSAGE_QUOTE_COLUMNS).toPandas()
+    assert same_rows(got, want, MESSAGE_QUOTE_COLUMNS)

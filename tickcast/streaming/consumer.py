@@ -3,9 +3,12 @@
 Messages are decoded in the JVM; undecodable ones go to the quarantine with a
 reason. A producer retry resends the same value under a new offset, so
 accepted messages are reduced to one per distinct value, the smallest
-``message_id``: a streaming aggregation keyed by the value emits, per
-micro-batch, the keys whose smallest id changed, and the store keeps the
-smallest version of each key.
+``message_id``. Each micro-batch keeps the smallest id of every value it saw
+and writes those rows to its own batch folder; reading the store keeps, per
+value, the smallest id over all batches, which drops resends that arrived in
+different micro-batches. The stream itself keeps no state beyond its
+checkpoint, so nothing grows with the number of distinct messages and no late
+message is ever dropped.
 """
 
 from __future__ import annotations
@@ -23,33 +26,32 @@ STORED_MESSAGES_SCHEMA = ("msg_value string, message_id bigint, symbol string, "
                           "broker_ts timestamp_ntz, batch_id bigint")
 
 
-def start_message_consumer(spark: SparkSession, source_dir: str, run: StreamRun,
-                           trigger: dict | None = None) -> list:
-    """Start the accepted-message and quarantine streams; returns both queries."""
-    schema = table_schema(spark, source_dir, "quote_messages")
-    decoded = decode_messages(table_stream(spark, source_dir, "quote_messages", schema))
+def smallest_per_value(accepted: DataFrame) -> DataFrame:
+    """One row per message value: the one with the smallest ``message_id``."""
     fields = [c for c in MESSAGE_QUOTE_COLUMNS if c != "message_id"]
-    kept = (decoded.filter(F.col("reason").isNull())
-            .groupBy("msg_value")
+    best = (accepted.groupBy("msg_value")
             .agg(F.min("message_id").alias("message_id"),
                  F.min_by(F.struct(*fields), "message_id").alias("_row")))
+    return best.select("msg_value", "message_id", *[F.col("_row")[c].alias(c) for c in fields])
+
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("msg_value", "message_id", *[F.col("_row")[c].alias(c) for c in fields])
-        write_batch(rows, run.path("quotes"), batch_id)
+def start_message_consumer(spark: SparkSession, source_dir: str, run: StreamRun,
+                           trigger: dict | None = None):
+    """Start the consumer stream; returns the streaming query."""
+    schema = table_schema(spark, source_dir, "quote_messages")
+    messages = table_stream(spark, source_dir, "quote_messages", schema)
 
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("message_id", "msg_value", "reason"), run.path("rejects"),
-                    batch_id)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_messages(batch).persist()
+        write_batch(smallest_per_value(decoded.filter(F.col("reason").isNull())),
+                    run.path("quotes"), batch_id)
+        write_batch(decoded.filter(F.col("reason").isNotNull())
+                    .select("message_id", "msg_value", "reason"), run.path("rejects"), batch_id)
+        decoded.unpersist()
 
-    how = trigger or {"availableNow": True}
-    accepted = (kept.writeStream.outputMode("update").foreachBatch(store)
-                .option("checkpointLocation", run.checkpoint("accepted"))
-                .trigger(**how).start())
-    rejected = (decoded.filter(F.col("reason").isNotNull()).writeStream.foreachBatch(quarantine)
-                .option("checkpointLocation", run.checkpoint("rejected"))
-                .trigger(**how).start())
-    return [accepted, rejected]
+    return (messages.writeStream.foreachBatch(process)
+            .option("checkpointLocation", run.checkpoint("messages"))
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def consumed_quotes(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -64,6 +66,5 @@ def consume_quote_messages(spark: SparkSession, tables_dir: str,
                            work_dir: str | None = None) -> DataFrame:
     """Consume every landed message and return the decoded, de-duplicated quotes."""
     run = StreamRun(spark, "consume-messages", work_dir)
-    for query in start_message_consumer(spark, tables_dir, run):
-        run_until_caught_up(query)
+    run_until_caught_up(start_message_consumer(spark, tables_dir, run))
     return consumed_quotes(spark, run)
