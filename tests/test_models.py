@@ -132,7 +132,9 @@ def test_forest_job_gates_fits_and_scores(spark, scratch):
     assert row.action in {"BUY", "SELL", "HOLD"}
 
 
-def test_very_large_symbols_use_the_distributed_learner(spark):
+def test_very_large_symbols_use_the_distributed_learner(spark, scratch):
+    from tickcast.operators.scoring import distributed_forests
+
     t = learnable_ticks(spark, n=150)
     result = modeling.train_forests(t, n_trees=10, trees_per_task=5, local_fit_max_rows=100)
     status = {r.symbol: r for r in result["status"].collect()}
@@ -140,6 +142,19 @@ def test_very_large_symbols_use_the_distributed_learner(spark):
     assert all(s.status == "success" for s in status.values())
     assert result["predictions"].count() == 2 * 30
     assert all(s.test_mse < 5.0 for s in status.values())
+    model_jobs.save_forest_models(spark, result, os.path.join(scratch, "registry"),
+                                  os.path.join(scratch, "trees"), os.path.join(scratch, "runs"))
+    registry = spark.read.parquet(os.path.join(scratch, "registry"))
+    loaded = distributed_forests(registry)
+    assert len(loaded) == 2
+    scored = score_ticks(t, registry, spark.read.parquet(os.path.join(scratch, "runs")),
+                         spark.createDataFrame([], "model_id bigint, tree int, feature array<int>, "
+                                                   "threshold array<double>, left array<int>, "
+                                                   "right array<int>, value array<double>"),
+                         loaded)
+    assert scored.count() == 300
+    row = scored.filter("symbol = 'AAA'").orderBy("seq").first()
+    assert row.predicted_price == pytest.approx(row.current_price, abs=2.0)
 
 
 def test_sequence_models_fit_save_and_predict_again(spark, tables_root, scratch):
