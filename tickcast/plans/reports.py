@@ -9,6 +9,7 @@ from tickcast.functions.calendar import market_open
 from tickcast.operators import forecasts as fc
 from tickcast.operators import registry as reg
 from tickcast.operators import snapshots as snap
+from tickcast.operators.scoring import model_inputs
 from tickcast.operators.training import random_split as seeded_split
 from tickcast.plans.quotes import TICK_VALUES, conform_quotes, symbol_labels
 from tickcast.sources.tables import DEFAULT_AS_OF, as_of_literal, load_ticks, read_table
@@ -44,15 +45,7 @@ def scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            "volume"])
     joined = ticks.join(models.select("symbol", "model_id", "feature_names", "scaler_mean",
                                       "scaler_std"), "symbol")
-    values = F.map_from_arrays(
-        F.array(*[F.lit(c) for c in ["current_price", "open", "high", "low", "volume"]]),
-        F.array(*[F.col(c) for c in ["current_price", "open", "high", "low", "volume"]]))
-    scaled = F.transform(
-        F.arrays_zip(F.col("feature_names").alias("f"), F.col("scaler_mean").alias("m"),
-                     F.col("scaler_std").alias("s")),
-        lambda z: (F.element_at(values, z["f"]) - z["m"])
-        / F.when(z["s"] == 0, F.lit(1.0)).otherwise(z["s"]))
-    return joined.select("tick_id", "symbol", "model_id", scaled.alias("scaled"))
+    return joined.select("tick_id", "symbol", "model_id", model_inputs().alias("scaled"))
 
 
 def random_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
