@@ -62,7 +62,8 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
 
     t = F.get_json_object(body, "$.t").try_cast("double")
     quote_time = F.when(t.isNotNull() & (t != 0) & ~F.isnan(t),
-                        F.timestamp_micros((t * 1_000_000).cast("long")).cast("timestamp_ntz"))
+                        F.timestamp_add("MICROSECOND", (t * 1_000_000).cast("long"),
+                                        F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
     reason = (F.when(body.isNull() | (F.trim(body) == ""), F.lit("empty_body"))
               .when(~obj | obj.isNull(), F.lit("malformed_json"))
               .when(~has_key(body, "c"), F.lit("missing_price"))
@@ -100,7 +101,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         x = parsed[name].try_cast("double")
         return F.when(~F.isnan(x), x)
 
-    ts = F.try_to_timestamp(F.regexp_replace(parsed["timestamp"], "T", " ")).cast("timestamp_ntz")
+    ts = F.regexp_replace(parsed["timestamp"], "T", " ").try_cast("timestamp_ntz")
     price = number("current_price")
     reason = (F.when(value.isNull() | ~F.coalesce(obj, F.lit(False)), F.lit("malformed_json"))
               .when(parsed["symbol"].isNull(), F.lit("missing_symbol"))
