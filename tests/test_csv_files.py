@@ -67,3 +67,30 @@ def test_collector_csv_round_trip(spark, scratch):
     got = sorted((r.symbol, r.ts, r.current_price, r.volume) for r in back.collect())
     want = sorted((r.symbol, r.ts, r.current_price, r.volume) for r in quotes.collect())
     assert got == want
+
+
+def test_new_csv_files_stream_once(spark, scratch):
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+    # Made-up landed collector files for the test.
+    for i in range(3):
+        write(src, f"aaa_update_{i + 1}_20260105_10000{i}.csv",
+              "timestamp,symbol,current_price,open,high,low,volume\n"
+              f"2026-01-05T10:0{i}:00,AAA,{10 + i},10,11,9,1\n")
+    seen = []
+    stream = csv_files.stream_landed_csv(
+        spark, src, "timestamp string, symbol string, current_price string, open string, "
+                    "high string, low string, volume string", files_per_trigger=1)
+    query = (stream.writeStream.foreachBatch(lambda df, i: seen.extend(df.collect()))
+             .option("checkpointLocation", os.path.join(scratch, "ckpt"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sorted(r.current_price for r in seen) == ["10", "11", "12"]
+    write(src, "aaa_update_4_20260105_100004.csv",
+          "timestamp,symbol,current_price,open,high,low,volume\n2026-01-05T10:04:00,AAA,13,10,11,9,1\n")
+    seen.clear()
+    query = (stream.writeStream.foreachBatch(lambda df, i: seen.extend(df.collect()))
+             .option("checkpointLocation", os.path.join(scratch, "ckpt"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert [r.current_price for r in seen] == ["13"]
