@@ -138,3 +138,20 @@ def test_validation_split_writes_both_tables(spark, tables_root, scratch):
     bad = spark.read.parquet(os.path.join(scratch, "bad")).count()
     assert clean + bad == tagged.count()
     assert clean == tagged.filter("reason is null").count()
+
+
+def test_one_payload_key_statistics(spark):
+    from tickcast.operators.snapshots import key_statistics
+
+    # A made-up quote API answer for the test.
+    body = '{"c": 212.33, "h": 213.94, "l": 210.58, "o": 212.43, "pc": 212.93}'
+    df = spark.createDataFrame([(1, "AAA", dt.datetime(2026, 1, 5, 15), body)],
+                               "payload_id bigint, symbol string, fetched_at timestamp_ntz, "
+                               "body string")
+    q = decode_payloads(df).withColumnRenamed("payload_id", "seq")
+    assert q.first().volume == 0.0
+    s = key_statistics(q, F.lit("2026-01-06 00:00:00").cast("timestamp_ntz")).first()
+    assert s.daily_change == pytest.approx(-0.60)
+    assert s.daily_change_pct == pytest.approx(-0.281783, abs=1e-6)
+    assert s.pct_from_high == pytest.approx(0.752547, abs=1e-6)
+    assert s.pct_from_low == pytest.approx(0.831038, abs=1e-6)
