@@ -49,10 +49,12 @@ def same_rows(a: pd.DataFrame, b: pd.DataFrame, columns: list[str]) -> bool:
     return True
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_feature_stream_equals_batch(spark, tables_root, scratch, scale):
+@pytest.mark.parametrize("scale,compact_every", [("sf0.001", 2), ("odd", 50)])
+def test_feature_stream_equals_batch(spark, tables_root, scratch, scale, compact_every,
+                                     monkeypatch):
     if not os.path.isdir(os.path.join(tables_root, scale)):
         pytest.skip(f"no {scale} tables")
+    monkeypatch.setattr(features, "COMPACT_EVERY", compact_every)
     src = os.path.join(scratch, "src")
     land(arrival_order(tables_root, scale), "quote_ticks", src, 5)
     got = features.stream_features(spark, src, os.path.join(scratch, "run")).toPandas()
