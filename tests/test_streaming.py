@@ -27,7 +27,7 @@ def land(table: pd.DataFrame, name: str, folder: str, parts: int, start: int = 0
     chunks = np.array_split(np.arange(len(table)), parts)
     for i in range(start, parts if stop is None else stop):
         pq.write_table(pa.Table.from_pandas(table.iloc[chunks[i]], preserve_index=False),
-                       os.path.join(folder, f"{name}-{i:03d}.parquet"))
+                       os.path.join(folder, f"{name}-{i:03d}.parquet"), coerce_timestamps="us")
 
 
 def arrival_order(tables_root: str, scale: str = "sf0.001") -> pd.DataFrame:
@@ -162,3 +162,28 @@ def test_consumer_drops_resends_across_batches(spark, tables_root, scratch):
                                                    "quote_messages")))
     want = batch.select(*MESSAGE_QUOTE_COLUMNS).toPandas()
     assert same_rows(got, want, MESSAGE_QUOTE_COLUMNS)
+
+
+def test_stream_scoring_writes_each_tick_once(spark, scratch):
+    from tests.test_models import learnable_ticks
+    from tickcast.operators import modeling
+    from tickcast.operators.scoring import SCORE_COLUMNS, score_ticks
+    from tickcast.plans import models as model_jobs
+    from tickcast.streaming import scoring
+
+    t = learnable_ticks(spark, n=80)
+    result = modeling.train_forests(t, n_trees=6, trees_per_task=3)
+    model_jobs.save_forest_models(spark, result, os.path.join(scratch, "registry"),
+                                  os.path.join(scratch, "trees"), os.path.join(scratch, "runs"))
+    registry = spark.read.parquet(os.path.join(scratch, "registry"))
+    runs = spark.read.parquet(os.path.join(scratch, "runs"))
+    trees = model_jobs.load_forest_trees(spark, os.path.join(scratch, "trees"))
+    pdf = t.toPandas().sort_values(["received_at", "tick_id"]).reset_index(drop=True)
+    resent = pd.concat([pdf, pdf.iloc[[3, 40, 100]]], ignore_index=True)
+    src = os.path.join(scratch, "src")
+    land(resent, "quote_ticks", src, 3)
+    got = scoring.stream_scoring(spark, src, registry, runs, trees,
+                                 os.path.join(scratch, "run")).toPandas()
+    want = score_ticks(t, registry, runs, trees).toPandas()
+    assert len(got) == len(want) == 160
+    assert same_rows(got, want, SCORE_COLUMNS)
