@@ -132,3 +132,12 @@ def test_constant_target_r2(spark):
     moved = pairs.withColumn("predicted", F.col("predicted") + 1)
     assert ordered_pair_metrics(moved, ["symbol"], ("ts", "seq")).first().r2 == 0.0
     assert not math.isnan(ordered_pair_metrics(moved, ["symbol"], ("ts", "seq")).first().mse)
+
+
+def test_random_split_with_many_hash_ranges(spark, monkeypatch):
+    monkeypatch.setattr(tr, "SPLIT_RANGE_ROWS", 4)
+    split = tr.random_split(ramp_quotes(spark), seed=7)
+    counts = {r.split: r["count"] for r in split.groupBy("split").count().collect()}
+    assert counts == {"train": 40, "test": 10}
+    again = tr.random_split(ramp_quotes(spark).repartition(5), seed=7)
+    assert sorted(split.collect()) == sorted(again.collect())
