@@ -130,6 +130,12 @@ def test_forest_job_gates_fits_and_scores(spark, scratch):
     row = scored.filter("symbol = 'AAA'").orderBy("seq").first()
     assert row.predicted_price == pytest.approx(row.current_price, abs=1.5)
     assert row.action in {"BUY", "SELL", "HOLD"}
+    from tickcast.plans import stores
+    from tickcast.sources.tables import TABLE_COLUMNS
+    stores.append_predictions(scored, os.path.join(scratch, "log"))
+    log = spark.read.parquet(os.path.join(scratch, "log"))
+    assert log.columns == TABLE_COLUMNS["forecasts"] and log.count() == 240
+    assert log.agg(F.max("confidence")).first()[0] <= 1.0
 
 
 def test_very_large_symbols_use_the_distributed_learner(spark, scratch):

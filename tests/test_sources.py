@@ -155,3 +155,30 @@ def test_one_payload_key_statistics(spark):
     assert s.daily_change_pct == pytest.approx(-0.281783, abs=1e-6)
     assert s.pct_from_high == pytest.approx(0.752547, abs=1e-6)
     assert s.pct_from_low == pytest.approx(0.831038, abs=1e-6)
+
+
+def test_store_writers(spark, tables_root, scratch):
+    from tickcast.operators import modeling
+    from tickcast.plans import bars, quotes, stores
+    from tickcast.sources.messages import encode_tick_messages
+
+    folder = os.path.join(tables_root, "sf0.001")
+    q = quotes.conform_quotes(spark, folder)
+    stores.write_quotes(q, os.path.join(scratch, "quotes"))
+    back = spark.read.parquet(os.path.join(scratch, "quotes"))
+    assert back.count() == q.count() and "symbol" in back.columns
+    stores.publish_messages(encode_tick_messages(read_table(spark, folder, "quote_ticks")),
+                            os.path.join(scratch, "topic"))
+    assert spark.read.parquet(os.path.join(scratch, "topic")).columns == ["key", "value"]
+    lin = modeling.linear_models(read_table(spark, folder, "quote_ticks"))
+    reg = stores.save_linear_models(lin, None, os.path.join(scratch, "registry"))
+    from tickcast.operators.registry import latest_models
+    saved = latest_models(spark.read.parquet(os.path.join(scratch, "registry"))).collect()
+    assert len(saved) == reg.count() == lin.filter("status = 'success'").count()
+    assert all(r.valid and r.model_type == "linear" for r in saved)
+    stats = bars.scaler_statistics(spark, folder)
+    versions = spark.createDataFrame([(r.symbol, 1, 1) for r in stats.select("symbol")
+                                      .distinct().collect()],
+                                     "symbol string, model_id bigint, version bigint")
+    stores.store_scaler_statistics(stats, versions, os.path.join(scratch, "scalers"))
+    assert spark.read.parquet(os.path.join(scratch, "scalers")).count() == stats.count()

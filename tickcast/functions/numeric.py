@@ -25,9 +25,5 @@ def minutes_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end) / 60_000_000.0
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end) / 1_000_000.0
-
-
 def millis_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end) / 1_000.0

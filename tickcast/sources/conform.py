@@ -113,10 +113,3 @@ def merge_bar_history(bars: DataFrame) -> DataFrame:
     merged = (rows.groupBy("symbol", "bar_date")
               .agg(F.max_by(F.struct(*payload), "_rank").alias("_w")))
     return merged.select("symbol", "bar_date", *[F.col("_w")[c].alias(c) for c in payload])
-
-
-def bars_as_quotes(merged: DataFrame) -> DataFrame:
-    """Merged bars in the canonical quote layout (``seq`` is 0: one bar a day)."""
-    return merged.select("symbol", F.col("bar_ts").alias("ts"), F.lit(0).cast("long").alias("seq"),
-                         "current_price", "open_price", "high_price", "low_price",
-                         "prev_close_price", "volume")
