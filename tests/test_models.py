@@ -187,3 +187,23 @@ def test_sequence_models_fit_save_and_predict_again(spark, tables_root, scratch)
     merged = first.merge(again, on=["symbol", "bar_date"], suffixes=("", "_again"))
     assert len(merged) == len(first)
     assert np.allclose(merged["predicted"], merged["predicted_again"])
+
+
+def test_sequence_model_update_saves_a_new_version(spark, tables_root, scratch):
+    from tickcast.operators import sequence_models as sm
+    from tickcast.plans import sequences, stores
+
+    bars = sequences.bar_history(spark, os.path.join(tables_root, "sf0.001"))
+    first = sm.train_sequence_models(bars, None, force=True)
+    paths = [os.path.join(scratch, n) for n in ("registry", "weights", "runs")]
+    stores.save_sequence_models(first, None, *paths)
+    registry = spark.read.parquet(paths[0])
+    weights = spark.read.parquet(paths[1])
+    stored = (sequences.newest_saved_sequence_models(registry, weights)
+              .withColumn("saved_at", F.lit("2026-09-01 00:00:00").cast("timestamp_ntz")))
+    update = sm.update_sequence_models(bars, stored)
+    updated = update["status"].filter("status = 'updated'").count()
+    assert updated >= 1
+    stores.save_sequence_models(update, registry, *paths)
+    versions = spark.read.parquet(paths[0]).groupBy("symbol").agg(F.max("version").alias("v"))
+    assert versions.filter("v = 2").count() == updated
