@@ -107,8 +107,8 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
     """One report row per symbol with a tick at ``as_of``: every dashboard panel joined."""
     at = as_of_literal(as_of)
     ticks = load_ticks(spark, tables_dir, TICK_VALUES)
-    symbols = snap.up_to(ticks, at).select("symbol").distinct()
     labels = symbol_labels(spark, tables_dir).select("symbol", "label")
+    # One row per symbol with a tick at or before as_of: the report's rows.
     head = snap.headline_change(ticks, at)
     stats = snap.key_statistics(conform_quotes(spark, tables_dir), at).select(
         "symbol", "pct_from_high", "pct_from_low")
@@ -118,8 +118,8 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
         "symbol", "r2", "accuracy", F.col("logged_at").alias("metrics_at"))
     conf = fc.average_confidence(read_table(spark, tables_dir, "forecasts"), at).select(
         "symbol", "avg_confidence")
-    out = symbols
-    for part in (labels, head, stats, stale, metrics, conf):
+    out = head
+    for part in (labels, stats, stale, metrics, conf):
         out = out.join(part, "symbol", "left")
     return out.select("symbol", "label", "latest_price", "latest_volume", "prev_close", "change",
                       "change_pct", "pct_from_high", "pct_from_low", "minutes_since_change",
