@@ -104,3 +104,14 @@ def test_late_ticks_by_arrival(spark):
         (4, "T", base, 1.0, None, None, None, None, base)])
     out = val.late_ticks(t, rows_per_bucket=1).collect()
     assert [(r.tick_id, r.lag_seconds) for r in out] == [(3, 300.0)]
+
+
+def test_busy_symbol_spreads_over_many_buckets(spark, tables_root):
+    t = load_ticks(spark, os.path.join(tables_root, "sf0.01"), ["symbol", "ts"])
+    b = series.assign_buckets(t.withColumn("seq", F.col("tick_id")), rows_per_bucket=100)
+    sizes = (b.groupBy("symbol", series.BUCKET).count()
+             .groupBy("symbol").agg(F.count("*").alias("buckets"), F.max("count").alias("most"),
+                                    F.sum("count").alias("rows"))
+             .orderBy(F.col("rows").desc()).first())
+    assert sizes.buckets >= sizes.rows // 200
+    assert sizes.most < sizes.rows / 4
