@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -48,7 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and spark.sparkContext.master.startswith("local"):
         # A single-machine session has no shared file system to name; its own
         # scratch folder serves, as in tests.
-        import tempfile
         root = tempfile.mkdtemp(prefix="tickcast-")
         spark.sparkContext.setCheckpointDir(root)
     if not root:
@@ -76,29 +79,27 @@ def materialize(df):
 
 
 _SHIPPED_CONF = "tickcast.pythonPackageShipped"
+_archives: list[tempfile.TemporaryDirectory] = []
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make ``tickcast`` importable in Python workers (once per application).
 
-    Grouped pandas functions are pickled by reference to their module, so the
-    workers must import this package. It is zipped into a fresh folder below
-    the checkpoint root and added with ``addPyFile``.
+    Functions run by the workers are pickled by reference to their module. The
+    package is zipped on the driver, and ``addPyFile`` hands it to every
+    executor; the archive goes when the driver's Python ends.
     """
-    import os
-    import zipfile
-
-    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+    if spark.conf.get(_SHIPPED_CONF, "") == spark.sparkContext.applicationId:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "python-package")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "tickcast.zip")
+    folder = tempfile.TemporaryDirectory(prefix="tickcast-")
+    _archives.append(folder)
+    archive = os.path.join(folder.name, "tickcast.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
+        for parent, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
-                    path = os.path.join(folder, name)
+                    path = os.path.join(parent, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_CONF, "true")
+    spark.conf.set(_SHIPPED_CONF, spark.sparkContext.applicationId)
