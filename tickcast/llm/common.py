@@ -14,6 +14,9 @@ from tickcast.sources.tables import table_path
 #: Rows up to which a materialised table is offered for broadcast.
 BROADCAST_MAX_ROWS = 100_000
 
+#: Bytes of rows sent to a Python worker at once; a longer row goes alone.
+ARROW_BATCH_BYTES = 8 << 20
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = UPPER.lower()
 
@@ -43,10 +46,16 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package to the Python workers and bound the bytes of an Arrow batch."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """Apply ``function`` to every Arrow batch of ``df`` in the Python workers."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
 
     def run(batches):
         for batch in batches:
