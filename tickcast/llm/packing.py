@@ -38,7 +38,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Characters tokenised at once; a longer text goes alone.
 CHUNK_CHARS = 4 << 20
 #: Distinct words whose ids a worker keeps.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 PIECES = T.ArrayType(T.StructType([
     T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
@@ -63,14 +63,37 @@ class WordIds:
         if len(self.places) > REMEMBERED_WORDS:
             self.forget()
         new = [word for word in words if word not in self.places]
-        if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-            sizes = np.fromiter(map(len, encoded), np.int64, len(new))
-            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum()))
-            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
+        stems = [word.rstrip(".,;:!?") for word in new]
+        # A letter and the mark after it never share a token.
+        cut = [(word, stem, word[len(stem):]) for word, stem in zip(new, stems)
+               if len(stem) < len(word) and stem[-1:].isalpha()]
+        whole = set(new).difference(word for word, _, _ in cut)
+        whole.update(part for _, *parts in cut for part in parts)
+        whole = [part for part in whole if part not in self.places]
+        if whole:
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
+            sizes = np.fromiter(map(len, encoded), np.int64, len(whole))
+            self.add(whole, np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum()),
+                     np.cumsum(sizes))
+        if cut:
+            ids, ends = self.gather(self.find([part for _, *parts in cut for part in parts]))
+            self.add([word for word, _, _ in cut], ids, ends[2::2])
+        return self.find(words)
+
+    def add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.places.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
+        self.ids = np.append(self.ids, ids)
+        self.ends = np.append(self.ends, self.ends[-1] + ends)
+
+    def find(self, words: list[str]) -> np.ndarray:
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
+    def gather(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids at the places in a row, and where each place's ids begin and end."""
+        lengths = self.ends[places + 1] - self.ends[places]
+        ends = np.append(0, np.cumsum(lengths))
+        return self.ids[np.repeat(self.ends[places] - ends[:-1], lengths) + np.arange(ends[-1])], ends
+
 
 word_ids = lru_cache(maxsize=1)(WordIds)
 
@@ -83,12 +106,9 @@ def token_ids(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]
     known = word_ids(definition)
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
-    places = known.look_up(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-    lengths = known.ends[places + 1] - known.ends[places]
-    ends = np.append(0, np.cumsum(lengths))
-    source = np.repeat(known.ends[places] - ends[:-1], lengths) + np.arange(ends[-1])
-    counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-    return known.ids[source], ends[np.cumsum(counts)]
+    places = known.look_up(coded.dictionary.to_pylist())
+    ids, ends = known.gather(places[coded.indices.to_numpy()])
+    return ids, ends[np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))]
 
 
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
