@@ -1,4 +1,20 @@
-"""Near-duplicate documents by HyperMinHash sketches, confirmed on full shingle sets."""
+"""Near-duplicate documents by HyperMinHash sketches, confirmed on full shingle sets.
+
+A document's set holds its distinct runs of five words; with fewer words, the
+whole sequence is the only one. Hashed shingles fall into 256 buckets, and each
+bucket stores the leading zeros and the next ten bits of its smallest hash in 16
+bits. Documents with equal sets are one from here on.
+
+Bands of eight registers put similar documents into common groups. In a group,
+each member is compared with a leader, the member that shares the most groups,
+so a group of n copies costs n comparisons. As long as a round finds links,
+groups that still span several components choose another leader. A comparison
+first estimates the Jaccard similarity from the registers, less the matches
+expected by chance; what may reach the threshold is then decided on both full sets.
+
+Documents without words, and null texts, are linked with nothing. Rows without an
+id are sketched but never name a component. Repeated rows are copies.
+"""
 
 from __future__ import annotations
 
@@ -6,26 +22,32 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickcast.llm.common import map_batches
+from tickcast.llm.common import load, map_batches, small_or_shuffled
+from tickcast.llm.components import connected_components
 from tickcast.llm.word_hashes import hash_runs, hash_words, letter_table, text_bytes
+from tickcast.session import materialize
 
+SIMILARITY = 0.85
 SHINGLE_WORDS = 5
 WORD_BREAKS = bytes([0x20, *range(0x09, 0x0E)])
 BUCKET_BITS = 8
+BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 BAND_REGISTERS = 8
+#: Standard errors below the threshold at which an estimate rules a pair out.
+ESTIMATE_MARGIN = 5
 
 
-def shingle_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    """Each row's number and the sorted hashes of its distinct shingles."""
+def shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """For each row, the sorted hashes of its distinct shingles."""
     table = letter_table(WORD_BREAKS)
-    for row, data, ends in text_bytes(batch["text"]):
+    for _, data, ends in text_bytes(batch["text"]):
         words, stops, _ = hash_words(data, ends, table)
-        for k, (start, stop) in enumerate(zip(np.append(0, stops[:-1]), stops)):
-            yield row + k, np.unique(hash_runs(words[start:stop], SHINGLE_WORDS))
+        for start, stop in zip(np.append(0, stops[:-1]), stops):
+            yield np.unique(hash_runs(words[start:stop], SHINGLE_WORDS))
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -39,29 +61,143 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     mantissa, exponent = np.frexp(rest.astype(np.float64))
     values = ((64 - exponent).astype(np.int64) << MANTISSA_BITS) + (
         (2 * mantissa - 1) * (1 << MANTISSA_BITS)).astype(np.int64)
-    following = np.searchsorted(buckets[first], np.arange(1 << BUCKET_BITS)) % len(first)
-    return values[following].astype("<u2")
+    return values[np.searchsorted(buckets[first], np.arange(BUCKETS)) % len(first)].astype("<u2")
+
 
+def chance_matches(sizes: np.ndarray) -> np.ndarray:
+    """Probability per pair of set sizes that registers of different hashes are equal."""
+    zeros = np.arange(40)
+    rate = sizes[..., None] / BUCKETS
+    each = np.exp(-rate * 0.5 ** (zeros + 1)) - np.exp(-rate * 0.5 ** zeros)
+    return each.prod(axis=0).sum(axis=-1) / (1 << MANTISSA_BITS)
 
-def _sketch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    sizes, keys, sketches = [], [], []
-    for _, shingles in shingle_sets(batch):
-        sizes.append(len(shingles))
-        keys.append(int(shingles.sum(dtype=np.uint64).astype(np.int64)) if len(shingles) else None)
-        sketches.append(registers(shingles).tobytes() if len(shingles) else None)
-    yield pa.RecordBatch.from_arrays(
-        [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-         pa.array(sketches, pa.binary())], ["doc_id", "n_shingles", "set_key", "sketch"])
+
+def estimated_similarity(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Jaccard estimates of rows of registers, corrected for chance matches."""
+    chance = chance_matches(sizes)
+    return ((left == right).mean(axis=1) - chance) / (1 - chance)
 
 
 def sketch_documents(documents: DataFrame) -> DataFrame:
-    return map_batches(documents.select("doc_id", "text"), _sketch,
+    """``(doc_id, n_shingles, set_key, sketch)``; key and sketch are null for empty sets."""
+
+    def sketch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sizes, keys, sketches = [], [], []
+        for shingles in shingle_sets(batch):
+            some = len(shingles) > 0
+            sizes.append(len(shingles))
+            keys.append(int(shingles.sum(dtype=np.uint64).astype(np.int64)) if some else None)
+            sketches.append(registers(shingles).tobytes() if some else None)
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+             pa.array(sketches, pa.binary())], ["doc_id", "n_shingles", "set_key", "sketch"])
+
+    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), sketch,
                        "doc_id bigint, n_shingles bigint, set_key bigint, sketch binary")
 
 
-def band_members(sketches: DataFrame) -> DataFrame:
-    bands = F.transform(F.sequence(F.lit(0), F.lit((1 << BUCKET_BITS) // BAND_REGISTERS - 1)),
-                        lambda i: F.xxhash64(i, F.substring("sketch", 1, 1)))
-    n = (1 << BUCKET_BITS) // BAND_REGISTERS
-    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", 1 + 2 * BAND_REGISTERS * i, 2 * BAND_REGISTERS)) for i in range(n)])
-    return sketches.select("doc_id", F.explode(bands).alias("band"))
+def band_groups(sketches: DataFrame) -> DataFrame:
+    """``(band, id, score, led)``: members of groups that share a band of registers.
+
+    ``score`` counts the members of all groups of a document.
+    """
+    width = 2 * BAND_REGISTERS
+    bands = F.array(*[F.xxhash64(F.lit(k), F.substring("sketch", 1 + width * k, width))
+                      for k in range(BUCKETS // BAND_REGISTERS)])
+    members = sketches.select("id", F.explode(bands).alias("band"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialize(members.join(sizes, "band"))
+    scores = members.groupBy("id").agg(F.sum("size").alias("score"))
+    return members.drop("size").join(scores, "id").withColumn("led", F.lit(False))
+
+
+def verified_links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame,
+                   similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` whose full shingle sets reach the similarity."""
+
+    def likely(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if not batch.num_rows:
+            return
+        left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u2").reshape(-1, BUCKETS)
+                       for c in ("sketch_a", "sketch_b"))
+        sizes = np.stack([batch["n_a"].to_numpy(), batch["n_b"].to_numpy()]).astype(float)
+        error = np.sqrt(similarity * (1 - similarity) / np.minimum(sizes.min(axis=0), BUCKETS))
+        keep = estimated_similarity(left, right, sizes) >= similarity - ESTIMATE_MARGIN * error
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    def similar(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        keep = []
+        for left, right in zip(batch["set_a"], batch["set_b"]):
+            left, right = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
+            shared = len(np.intersect1d(left, right, assume_unique=True))
+            union = len(left) + len(right) - shared
+            keep.append(round(100 * similarity) * union <= 100 * shared)
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    def with_side(df: DataFrame, side: str, table: DataFrame, *columns: str) -> DataFrame:
+        renamed = table.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
+        return df.join(renamed, side)
+
+    sized = sketches.withColumnRenamed("n_shingles", "n")
+    pairs = with_side(with_side(pairs, "a", sized, "n", "sketch"), "b", sized, "n", "sketch")
+    pairs = pairs.where(F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-6)
+    pairs = materialize(map_batches(pairs, likely, "a bigint, b bigint"))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+    def full_sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sets = pa.array([s.tobytes() for s in shingle_sets(batch)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], sets], ["id", "set"])
+
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = texts.join(small_or_shuffled(wanted), "doc_id", "left_semi")
+    sets = materialize(map_batches(texts, full_sets, "id bigint, set binary"))
+    pairs = with_side(with_side(pairs, "a", sets, "set"), "b", sets, "set")
+    return map_batches(pairs, similar, "a bigint, b bigint").distinct()
+
+
+def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, kept)`` per document.
+
+    ``component_id`` is the smallest id that links reach, and ``kept`` marks the
+    document that has it.
+    """
+    sketches = materialize(sketch_documents(documents))
+    distinct = materialize(
+        sketches.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles")
+        .agg(F.min_by("sketch", "doc_id").alias("sketch"), F.min("doc_id").alias("id")))
+    groups = materialize(band_groups(distinct).withColumn("component_id", F.col("id")))
+    links = None
+    while True:
+        leader = F.max(F.when(~F.col("led"), F.struct("score", -F.col("id"), "component_id")))
+        leaders = (groups.groupBy("band").agg(leader.alias("leader"))
+                   .where("leader IS NOT NULL")
+                   .select("band", (-F.col("leader")["col2"]).alias("leader"),
+                           F.col("leader")["component_id"].alias("leader_component")))
+        met = groups.join(leaders, "band")
+        pairs = (met.where("component_id <> leader_component")
+                 .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
+        found = materialize(verified_links(pairs, distinct, documents, similarity))
+        if found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        components = connected_components(links)
+        groups = (met.withColumn("led", F.col("led") | (F.col("id") == F.col("leader")))
+                  .select("band", "id", "score", "led").join(components, "id", "left")
+                  .withColumn("component_id", F.coalesce("component_id", "id")))
+        spread = (groups.groupBy("band").agg(F.min("component_id").alias("low"),
+                                             F.max("component_id").alias("high"))
+                  .where("low < high").select("band"))
+        groups = materialize(groups.join(spread, "band", "left_semi"))
+    if links is None:
+        components = distinct.select("id", F.col("id").alias("component_id"))
+    classes = (distinct.join(components, "id", "left")
+               .select("set_key", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
+    named = sketches.drop("sketch").join(classes, ["set_key", "n_shingles"], "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return named.select("doc_id", "n_shingles", component.alias("component_id"),
+                        F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept"))
+
+
+def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate classes of all documents."""
+    return near_duplicates(load(spark, tables_dir, "documents", "doc_id", "text"))

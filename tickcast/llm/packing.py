@@ -38,13 +38,24 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Characters tokenised at once; a longer text goes alone.
 CHUNK_CHARS = 4 << 20
 #: Distinct words whose ids a worker keeps.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_200_000
 
 PIECES = T.ArrayType(T.StructType([
     T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
     T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType())]))
 
 
+def stem_and_mark(word: str) -> tuple[str, str]:
+    """Two parts whose ids in a row are the word's, many words having the same parts.
+
+    A letter and the mark after it never share a token, and case does not matter.
+    """
+    stem = word.rstrip(".,;:!?")
+    if not stem[-1:].lower().isalpha() or "<|" in word:
+        return word, ""
+    return stem.lower() if stem.isascii() else stem, word[len(stem):]
+
+
 class WordIds:
     """Ids of words, remembered while the worker lives or until the memory is full."""
 
@@ -63,10 +74,7 @@ class WordIds:
         if len(self.places) > REMEMBERED_WORDS:
             self.forget()
         new = [word for word in words if word not in self.places]
-        stems = [word.rstrip(".,;:!?") for word in new]
-        # A letter and the mark after it never share a token.
-        cut = [(word, stem, word[len(stem):]) for word, stem in zip(new, stems)
-               if len(stem) < len(word) and stem[-1:].isalpha()]
+        cut = [(word, *parts) for word in new if (parts := stem_and_mark(word)) != (word, "")]
         whole = set(new).difference(word for word, _, _ in cut)
         whole.update(part for _, *parts in cut for part in parts)
         whole = [part for part in whole if part not in self.places]
