@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +43,38 @@ def _linked_to_smallest(edges: DataFrame) -> DataFrame:
     lows = edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("low"))
     lows = lows.withColumn("low", F.least("id", "low"))
     return edges.join(lows, F.col("a") == F.col("id")).select("id", "b", "low")
+
+
+def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components of similar items from groups in which similar items tend to meet.
+
+    ``members`` has ``(band, id)``; ``verify`` keeps the similar ones of pairs
+    ``(a, b)``. In a group, each member is compared with a leader, the member that
+    shares the most groups, so a group of n copies costs n comparisons. As long as
+    a round finds links, groups that still span several components choose another
+    leader. Returns ``(id, component_id)`` for items with links.
+    """
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialize(members.join(sizes, "band"))
+    scores = members.groupBy("id").agg(F.sum("size").alias("score"))
+    groups = materialize(members.drop("size").join(scores, "id").withColumns(
+        {"led": F.lit(False), "component_id": F.col("id")}))
+    links = groups.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    while True:
+        candidate = F.when(~F.col("led"), F.struct("score", (-F.col("id")).alias("low"), "component_id"))
+        leaders = (groups.groupBy("band").agg(F.max(candidate).alias("first")).where("first IS NOT NULL")
+                   .select("band", (-F.col("first.low")).alias("leader"),
+                           F.col("first.component_id").alias("leader_component")))
+        met = groups.join(leaders, "band")
+        pairs = met.where("component_id <> leader_component").select(
+            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+        found = materialize(verify(pairs))
+        if found.isEmpty():
+            return connected_components(links)
+        links = links.unionByName(found)
+        groups = (met.withColumn("led", F.col("led") | (F.col("id") == F.col("leader")))
+                  .select("band", "id", "score", "led").join(connected_components(links), "id", "left")
+                  .withColumn("component_id", F.coalesce("component_id", "id")))
+        spread = groups.groupBy("band").agg(F.min("component_id").alias("low"),
+                                            F.max("component_id").alias("high"))
+        groups = materialize(groups.join(spread.where("low < high").select("band"), "band", "left_semi"))

@@ -125,7 +125,8 @@ def remove_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: in
     of which more than ``max_hit_share`` is hit are dropped; all others keep
     their columns, and those without hits their exact text.
     """
-    marked = mark_benchmark_text(documents, benchmark, window)
+    whole = documents.select(F.struct("*").alias("document"), "text")
+    marked = mark_benchmark_text(whole, benchmark, window)
     pieces = F.regexp_extract_all("text", F.lit(PIECE), F.lit(0))
     lead = F.regexp_extract("text", f"^[{BREAKS[1:-2]}]*", 0)
     hit = F.map_from_arrays("hit_words", F.transform("hit_words", lambda _: F.lit(True)))
@@ -133,8 +134,9 @@ def remove_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: in
                     lambda p: p.isNotNull())
     text = F.when(F.size("hit_words") == 0, F.col("text")).otherwise(
         F.concat(lead, F.array_join(rest, "")))
-    return (marked.where(F.size("hit_words") <= max_hit_share * F.col("n_words"))
-            .withColumn("text", text).select(*documents.columns))
+    clean = marked.where(F.size("hit_words") <= max_hit_share * F.col("n_words"))
+    return clean.select("document.*", text.alias("_clean")).withColumn(
+        "text", F.col("_clean")).drop("_clean")
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:

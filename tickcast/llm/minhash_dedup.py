@@ -5,11 +5,9 @@ whole sequence is the only one. Hashed shingles fall into 256 buckets, and each
 bucket stores the leading zeros and the next ten bits of its smallest hash in 16
 bits. Documents with equal sets are one from here on.
 
-Bands of eight registers put similar documents into common groups. In a group,
-each member is compared with a leader, the member that shares the most groups,
-so a group of n copies costs n comparisons. As long as a round finds links,
-groups that still span several components choose another leader. A comparison
-first estimates the Jaccard similarity from the registers, less the matches
+Bands of eight registers put similar documents into common groups, in which
+members are compared with leaders and not with each other. A comparison first
+estimates the Jaccard similarity from the registers, less the matches
 expected by chance; what may reach the threshold is then decided on both full sets.
 
 Documents without words, and null texts, are linked with nothing. Rows without an
@@ -26,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast.llm.common import load, map_batches, small_or_shuffled
-from tickcast.llm.components import connected_components
+from tickcast.llm.components import components_by_leaders
 from tickcast.llm.word_hashes import hash_runs, hash_words, letter_table, text_bytes
 from tickcast.session import materialize
 
@@ -96,19 +94,12 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                        "doc_id bigint, n_shingles bigint, set_key bigint, sketch binary")
 
 
-def band_groups(sketches: DataFrame) -> DataFrame:
-    """``(band, id, score, led)``: members of groups that share a band of registers.
-
-    ``score`` counts the members of all groups of a document.
-    """
+def bands(sketches: DataFrame) -> DataFrame:
+    """``(band, id)`` for each band of registers of each sketch."""
     width = 2 * BAND_REGISTERS
-    bands = F.array(*[F.xxhash64(F.lit(k), F.substring("sketch", 1 + width * k, width))
-                      for k in range(BUCKETS // BAND_REGISTERS)])
-    members = sketches.select("id", F.explode(bands).alias("band"))
-    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(members.join(sizes, "band"))
-    scores = members.groupBy("id").agg(F.sum("size").alias("score"))
-    return members.drop("size").join(scores, "id").withColumn("led", F.lit(False))
+    hashed = F.array(*[F.xxhash64(F.lit(k), F.substring("sketch", 1 + width * k, width))
+                       for k in range(BUCKETS // BAND_REGISTERS)])
+    return sketches.select("id", F.explode(hashed).alias("band"))
 
 
 def verified_links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame,
@@ -165,31 +156,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     distinct = materialize(
         sketches.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles")
         .agg(F.min_by("sketch", "doc_id").alias("sketch"), F.min("doc_id").alias("id")))
-    groups = materialize(band_groups(distinct).withColumn("component_id", F.col("id")))
-    links = None
-    while True:
-        leader = F.max(F.when(~F.col("led"), F.struct("score", -F.col("id"), "component_id")))
-        leaders = (groups.groupBy("band").agg(leader.alias("leader"))
-                   .where("leader IS NOT NULL")
-                   .select("band", (-F.col("leader")["col2"]).alias("leader"),
-                           F.col("leader")["component_id"].alias("leader_component")))
-        met = groups.join(leaders, "band")
-        pairs = (met.where("component_id <> leader_component")
-                 .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
-        found = materialize(verified_links(pairs, distinct, documents, similarity))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links)
-        groups = (met.withColumn("led", F.col("led") | (F.col("id") == F.col("leader")))
-                  .select("band", "id", "score", "led").join(components, "id", "left")
-                  .withColumn("component_id", F.coalesce("component_id", "id")))
-        spread = (groups.groupBy("band").agg(F.min("component_id").alias("low"),
-                                             F.max("component_id").alias("high"))
-                  .where("low < high").select("band"))
-        groups = materialize(groups.join(spread, "band", "left_semi"))
-    if links is None:
-        components = distinct.select("id", F.col("id").alias("component_id"))
+    components = components_by_leaders(
+        bands(distinct), lambda pairs: verified_links(pairs, distinct, documents, similarity))
     classes = (distinct.join(components, "id", "left")
                .select("set_key", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
     named = sketches.drop("sketch").join(classes, ["set_key", "n_shingles"], "left")
@@ -198,6 +166,22 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
                         F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept"))
 
 
+def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One document of each class, as it is; of repeated rows of an id, one stays.
+
+    Documents without an id all stay.
+    """
+    ids = materialize(near_duplicates(documents, similarity).where("doc_id IS NOT NULL")
+                      .groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("copies")))
+    dropped = small_or_shuffled(ids.where("NOT kept").select("doc_id"))
+    left = documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    repeated = small_or_shuffled(ids.where("kept AND copies > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return left
+    single = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").unionByName(single).select(*documents.columns)
+
+
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate classes of all documents."""
     return near_duplicates(load(spark, tables_dir, "documents", "doc_id", "text"))

@@ -169,6 +169,12 @@ def score_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame
     return documents.withColumn("score", score("text", "lang", "source"))
 
 
+def accepted_documents(documents: DataFrame, model: QualityModel | None) -> DataFrame:
+    """The documents whose score is not below ``ACCEPTED``, as they are."""
+    whole = documents.select(F.struct("*").alias("document"), "text", "lang", "source")
+    return score_quality(whole, model).where(F.col("score") >= ACCEPTED).select("document.*")
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents; ``accepted`` marks those that stay."""
     documents = load(spark, tables_dir, "documents", "doc_id", "text", "lang", "source")
