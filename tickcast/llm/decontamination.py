@@ -135,8 +135,8 @@ def remove_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: in
     text = F.when(F.size("hit_words") == 0, F.col("text")).otherwise(
         F.concat(lead, F.array_join(rest, "")))
     clean = marked.where(F.size("hit_words") <= max_hit_share * F.col("n_words"))
-    return clean.select("document.*", text.alias("_clean")).withColumn(
-        "text", F.col("_clean")).drop("_clean")
+    clean = clean.select("document", text.alias("_clean")).select("document.*", "_clean")
+    return clean.withColumn("text", F.col("_clean")).drop("_clean")
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
