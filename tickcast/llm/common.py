@@ -36,6 +36,14 @@ def small_or_shuffled(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+def tasks_for(rows: int, rows_a_task: int = 20_000) -> int:
+    """A number of tasks for so many small rows, to which ``coalesce`` narrows a result.
+
+    Steps that repeat on small tables would else start a task per shuffle partition.
+    """
+    return 8 + rows // rows_a_task
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only, leaving every other character as it is."""
     return F.translate(text, UPPER, LOWER)

@@ -7,42 +7,47 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickcast.llm.common import tasks_for
 from tickcast.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component_id)`` for every id in ``links (a, b)``; the smallest id names it.
 
-    Alternates two steps until nothing changes. Large star: every neighbour above
+    Alternates two steps until all links lead straight to a smallest id. Large star: every neighbour above
     an id is linked to the id's smallest neighbour. Small star: the id and its
     smaller neighbours are linked to the smallest of them. Both are a minimum per
     id, combined before the shuffle, and a join, so no task holds an id's links.
     """
     edges = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .where("a > b").distinct())
-    state = None
-    while True:
+    tasks = tasks_for(edges.count())
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _linked_to_smallest(both).where("b > id").select(F.col("b").alias("a"), "low")
-        edges = large.where("a > low").select("a", F.col("low").alias("b")).distinct()
-        small = _linked_to_smallest(edges)
-        edges = (small.select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .unionByName(small.select(F.col("id").alias("a"), F.col("low").alias("b")))
-                 .where("a > b").distinct())
-        edges = materialize(edges)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+        large = _linked_to_smallest(both, tasks).where("b > id AND b > low")
+        edges = large.select(F.col("b").alias("a"), F.col("low").alias("b")).distinct().coalesce(tasks)
+        small = _linked_to_smallest(edges, tasks)
+        edges = materialize(small.select(F.explode(F.array("b", "id")).alias("a"), F.col("low").alias("b"))
+                            .where("a > b").distinct().coalesce(tasks))
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct()
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")).unionByName(roots)
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")).unionByName(
+        roots.coalesce(tasks))
+
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every id has one edge down, or edges from above only."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("a").alias("id"), F.lit(1).alias("down"), F.lit(0).alias("up")),
+        F.struct(F.col("b").alias("id"), F.lit(0).alias("down"), F.lit(1).alias("up")))).alias("end"))
+    ends = ends.groupBy("end.id").agg(F.sum("end.down").alias("down"), F.max("end.up").alias("up"))
+    return ends.where("down + up > 1").isEmpty()
 
-def _linked_to_smallest(edges: DataFrame) -> DataFrame:
+
+def _linked_to_smallest(edges: DataFrame, tasks: int) -> DataFrame:
     """``(id, b, low)``: each edge of an id with the smallest of the id and its neighbours."""
     lows = edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("low"))
-    lows = lows.withColumn("low", F.least("id", "low"))
-    return edges.join(lows, F.col("a") == F.col("id")).select("id", "b", "low")
+    lows = lows.withColumn("low", F.least("id", "low")).coalesce(tasks)
+    return edges.join(lows, F.col("a") == F.col("id")).select("id", "b", "low").coalesce(tasks)
 
 
 def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -56,25 +61,32 @@ def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], Data
     """
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(members.join(sizes, "band"))
-    scores = members.groupBy("id").agg(F.sum("size").alias("score"))
+    tasks = tasks_for(members.count())
+    members = members.coalesce(tasks)
+    scores = members.groupBy("id").agg(F.sum("size").alias("score")).coalesce(tasks)
     groups = materialize(members.drop("size").join(scores, "id").withColumns(
-        {"led": F.lit(False), "component_id": F.col("id")}))
-    links = groups.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+        {"led": F.lit(False), "component_id": F.col("id")}).coalesce(tasks))
+    links = components = None
     while True:
         candidate = F.when(~F.col("led"), F.struct("score", (-F.col("id")).alias("low"), "component_id"))
         leaders = (groups.groupBy("band").agg(F.max(candidate).alias("first")).where("first IS NOT NULL")
                    .select("band", (-F.col("first.low")).alias("leader"),
-                           F.col("first.component_id").alias("leader_component")))
-        met = groups.join(leaders, "band")
+                           F.col("first.component_id").alias("leader_component"))).coalesce(tasks)
+        met = materialize(groups.join(leaders, "band").coalesce(tasks))
         pairs = met.where("component_id <> leader_component").select(
             F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-        found = materialize(verify(pairs))
+        found = materialize(verify(pairs.coalesce(tasks)))
         if found.isEmpty():
-            return connected_components(links)
-        links = links.unionByName(found)
+            break
+        links = found if links is None else links.unionByName(found)
+        components = materialize(connected_components(links))
         groups = (met.withColumn("led", F.col("led") | (F.col("id") == F.col("leader")))
-                  .select("band", "id", "score", "led").join(connected_components(links), "id", "left")
-                  .withColumn("component_id", F.coalesce("component_id", "id")))
+                  .select("band", "id", "score", "led").join(components, "id", "left")
+                  .withColumn("component_id", F.coalesce("component_id", "id")).coalesce(tasks))
         spread = groups.groupBy("band").agg(F.min("component_id").alias("low"),
                                             F.max("component_id").alias("high"))
-        groups = materialize(groups.join(spread.where("low < high").select("band"), "band", "left_semi"))
+        spread = spread.where("low < high").select("band").coalesce(tasks)
+        groups = materialize(groups.join(spread, "band", "left_semi").coalesce(tasks))
+    if components is None:
+        return groups.select("id", "component_id").limit(0)
+    return components

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickcast.llm.common import load, map_batches, small_or_shuffled
+from tickcast.llm.common import load, map_batches, small_or_shuffled, tasks_for
 from tickcast.llm.components import components_by_leaders
 from tickcast.llm.word_hashes import hash_runs, hash_words, letter_table, text_bytes
 from tickcast.session import materialize
@@ -127,12 +127,16 @@ def verified_links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame,
 
     def with_side(df: DataFrame, side: str, table: DataFrame, *columns: str) -> DataFrame:
         renamed = table.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
-        return df.join(renamed, side)
+        return df.join(renamed, side).coalesce(tasks)
 
+    pairs = materialize(pairs)
+    tasks = tasks_for(pairs.count(), rows_a_task=5_000)
     sized = sketches.withColumnRenamed("n_shingles", "n")
     pairs = with_side(with_side(pairs, "a", sized, "n", "sketch"), "b", sized, "n", "sketch")
     pairs = pairs.where(F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-6)
     pairs = materialize(map_batches(pairs, likely, "a bigint, b bigint"))
+    if pairs.isEmpty():
+        return pairs
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def full_sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -143,7 +147,7 @@ def verified_links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame,
     texts = texts.join(small_or_shuffled(wanted), "doc_id", "left_semi")
     sets = materialize(map_batches(texts, full_sets, "id bigint, set binary"))
     pairs = with_side(with_side(pairs, "a", sets, "set"), "b", sets, "set")
-    return map_batches(pairs, similar, "a bigint, b bigint").distinct()
+    return map_batches(pairs, similar, "a bigint, b bigint").distinct().coalesce(tasks)
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
