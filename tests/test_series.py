@@ -9,6 +9,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import ticks
@@ -115,3 +116,33 @@ def test_busy_symbol_spreads_over_many_buckets(spark, tables_root):
              .orderBy(F.col("rows").desc()).first())
     assert sizes.buckets >= sizes.rows // 200
     assert sizes.most < sizes.rows / 4
+
+
+def test_a_stray_date_leaves_buckets_small(spark):
+    start = dt.datetime(2026, 1, 5)
+    rows = [("A", start + dt.timedelta(minutes=7 * k), k) for k in range(5000)]
+    rows += [("A", dt.datetime(1970, 1, 1), 5000), ("A", dt.datetime(2199, 1, 1), 5001)]
+    rows += [("B", start + dt.timedelta(seconds=k), k) for k in range(3000)]
+    df = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, seq long")
+    buckets = series.assign_buckets(df, rows_per_bucket=100)
+    sizes = buckets.groupBy("symbol", series.BUCKET).count()
+    assert sizes.where("count >= 200 AND symbol = 'A'").isEmpty() and sizes.count() > 50
+    window = Window.partitionBy("symbol").orderBy("ts")
+    assert buckets.withColumn("_p", F.lag(series.BUCKET).over(window)).where("_p > _bucket").isEmpty()
+
+
+def test_split_order_does_not_change_with_size(spark, monkeypatch):
+    from tickcast.operators import training
+
+    df = spark.range(2000).selectExpr("'A' AS symbol", "id AS seq")
+    whole = set(map(tuple, training.random_split(df).collect()))
+    monkeypatch.setattr(training, "SPLIT_RANGE_ROWS", 100)
+    assert set(map(tuple, training.random_split(df).collect())) == whole
+
+
+def test_constant_actuals_in_small_buckets(spark):
+    from tickcast.operators.evaluation import finish_metrics, metric_aggregates
+
+    df = spark.range(197).selectExpr("7.77D AS actual", "7.77D + id % 2 AS predicted", "1D AS _match")
+    row = finish_metrics(df.repartition(13).agg(*metric_aggregates()), []).first()
+    assert row.r2 == 0.0

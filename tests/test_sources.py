@@ -17,7 +17,7 @@ from tickcast.sources.tables import read_table
 
 # Made-up quote API answers for the test, including broken ones.
 PAYLOADS = [
-    (1, "AAA", '{"c": 212.33, "h": 213.94, "l": 210.58, "o": 212.43, "pc": 212.93}'),
+    (1, "AAA", '{"c": 48.5, "h": 50.0, "l": 40.0, "o": 41.0, "pc": 50.0}'),
     (2, "AAA", '{"pc":1,"c":"10.5","t":1767607200,"v":300}'),
     (3, "AAA", '{"c": 0, "h": 0, "l": 0, "o": 0, "pc": 0, "t": 0}'),
     (4, "AAA", '{"c": 5.0, "h": null, "o": "x"'),
@@ -36,8 +36,8 @@ def test_payload_decoding(spark):
                                "body string")
     out = {r.payload_id: r for r in decode_payloads(df).collect()}
     assert out[1].reason is None and out[1].volume == 0.0 and out[1].quote_time is None
-    assert out[1].current_price == pytest.approx(212.33)
-    assert out[1].prev_close_price == pytest.approx(212.93)
+    assert out[1].current_price == pytest.approx(48.5)
+    assert out[1].prev_close_price == pytest.approx(50.0)
     assert out[2].reason is None and out[2].current_price == 10.5 and out[2].volume == 300.0
     assert out[2].quote_time == dt.datetime(2026, 1, 5, 10, 0)
     assert out[2].open_price == 0.0
@@ -144,17 +144,17 @@ def test_one_payload_key_statistics(spark):
     from tickcast.operators.snapshots import key_statistics
 
     # A made-up quote API answer for the test.
-    body = '{"c": 212.33, "h": 213.94, "l": 210.58, "o": 212.43, "pc": 212.93}'
+    body = '{"c": 48.5, "h": 50.0, "l": 40.0, "o": 41.0, "pc": 50.0}'
     df = spark.createDataFrame([(1, "AAA", dt.datetime(2026, 1, 5, 15), body)],
                                "payload_id bigint, symbol string, fetched_at timestamp_ntz, "
                                "body string")
     q = decode_payloads(df).withColumnRenamed("payload_id", "seq")
     assert q.first().volume == 0.0
     s = key_statistics(q, F.lit("2026-01-06 00:00:00").cast("timestamp_ntz")).first()
-    assert s.daily_change == pytest.approx(-0.60)
-    assert s.daily_change_pct == pytest.approx(-0.281783, abs=1e-6)
-    assert s.pct_from_high == pytest.approx(0.752547, abs=1e-6)
-    assert s.pct_from_low == pytest.approx(0.831038, abs=1e-6)
+    assert s.daily_change == pytest.approx(48.5 - 50.0)
+    assert s.daily_change_pct == pytest.approx(-1.5 / 50 * 100)
+    assert s.pct_from_high == pytest.approx(1.5 / 50 * 100)
+    assert s.pct_from_low == pytest.approx(8.5 / 40 * 100)
 
 
 def test_store_writers(spark, tables_root, scratch):

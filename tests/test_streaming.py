@@ -140,8 +140,12 @@ def test_continuous_retrain_fits_then_updates(spark, tables_root, scratch):
     fitted = set(fits[fits.status == "success"].symbol)
     assert fitted <= set(later[later.action == "update"].symbol)
     assert (later[later.action == "update"].status == "updated").any()
-    models = retrain.stored_models(spark, run).toPandas()
+    models = retrain.stored_models(spark, run).orderBy("symbol").toPandas()
     assert set(models.symbol) >= fitted
+    # A replay of the last micro-batch leaves the same models.
+    retrain.process_bar_batch(spark, run, spark.read.parquet(os.path.join(src, "daily_bars-001.parquet")), 1)
+    again = retrain.stored_models(spark, run).orderBy("symbol").toPandas()
+    assert again.model_id.tolist() == models.model_id.tolist()
 
 
 def test_consumer_drops_resends_across_batches(spark, tables_root, scratch):

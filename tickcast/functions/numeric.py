@@ -27,3 +27,8 @@ def minutes_between(start: Column, end: Column) -> Column:
 
 def millis_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end) / 1_000.0
+
+
+def deviation(column: str) -> Column:
+    """Aggregate: the population standard deviation, exactly 0 for equal values."""
+    return F.when(F.min(column) == F.max(column), F.lit(0.0)).otherwise(F.stddev_pop(column))

@@ -139,12 +139,13 @@ def linear_trend(ticks: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("n"),
                 F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"),
                 F.covar_pop("x", "y").alias("_cxy"),
-                F.avg("x").alias("_mx"), F.avg("y").alias("_my")))
-    ok = (F.col("n") >= 2) & (F.col("_vx") > 0)
+                F.avg("x").alias("_mx"), F.avg("y").alias("_my"),
+                (F.min("x") < F.max("x")).alias("_times"), (F.min("y") < F.max("y")).alias("_prices")))
+    ok = (F.col("n") >= 2) & F.col("_times")
     slope = F.when(ok, F.col("_cxy") / F.col("_vx"))
     return agg.select(
         "symbol", "n", slope.alias("slope"),
         F.when(ok, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
-        F.when(ok & (F.col("_vy") > 0),
+        F.when(ok & F.col("_prices"),
                F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy"))).alias("r2"))
 

@@ -5,8 +5,8 @@ one symbol carries a large share of all quotes that task has to sort it alone.
 The helpers here split each symbol's series into time buckets sized to a row
 target and handle what crosses a bucket edge explicitly:
 
-* :func:`assign_buckets` -- per-symbol bucket numbers, adaptive to the
-  symbol's row count, monotone in time;
+* :func:`assign_buckets` -- per-symbol bucket numbers from the rows counted per
+  day, monotone in time;
 * :func:`with_row_halo` -- copies of the ``k`` rows that precede each bucket,
   so bounded row frames (``lag``, 5- or 10-row means) are exact inside it;
 * :func:`with_time_halo` -- the same for time frames (rows in the last minutes);
@@ -32,9 +32,9 @@ DEFAULT_BUCKET_ROWS = 1_000_000
 
 BUCKET = "_bucket"
 HALO = "_halo"
-T0 = "_t0"
-WIDTH = "_width"
+ENDS = "_ends"
 OFFSET_US = "_us"
+DAY_US = 86_400_000_000
 
 
 def bucket_rows(df: DataFrame) -> int:
@@ -50,31 +50,45 @@ def micros_between(start: Column, end: Column) -> Column:
 def assign_buckets(df: DataFrame, key: str = "symbol", ts: str = "ts",
                    rows_per_bucket: int | None = None,
                    min_width_us: int = 1) -> DataFrame:
-    """Add ``_bucket``: time buckets of roughly ``rows_per_bucket`` rows per key.
-
-    The width is the key's time span times ``rows_per_bucket / rows``, but at
-    least ``min_width_us``. Also adds ``_t0`` (the key's first time), ``_width``
-    (bucket width in microseconds) and ``_us`` (microseconds since ``_t0``).
-    The per-key statistics are one row per key; the join to them is planned
-    by adaptive execution (broadcast while small, shuffle otherwise).
+    """Add ``_bucket``: numbers that ascend with time, sized by counted rows.
+
+    Neighbouring days share a bucket until it holds ``rows_per_bucket`` rows, so
+    it has fewer than twice as many. A day with more rows is cut into equal times
+    of at least ``min_width_us`` (at most a day). A stray date far from the others
+    takes part in a bucket like any day. Also adds ``_us`` (microseconds since
+    1970) and ``_ends`` (where the next bucket starts). The counts have one row
+    per key and day, and adaptive execution plans the join to them.
     """
     target = rows_per_bucket or bucket_rows(df)
-    stats = (df.groupBy(key)
-             .agg(F.count(F.lit(1)).alias("_rows"),
-                  F.min(ts).alias(T0), F.max(ts).alias("_t1"))
-             .withColumn("_span", micros_between(F.col(T0), F.col("_t1")) + 1)
-             .withColumn(WIDTH, F.greatest(
-                 F.lit(int(min_width_us)),
-                 F.ceil(F.col("_span").cast("double") * target / F.col("_rows"))
-                 .cast("long")))
-             .select(key, T0, WIDTH))
-    return (df.join(stats, key)
-            .withColumn(OFFSET_US, micros_between(F.col(T0), F.col(ts)))
-            .withColumn(BUCKET, F.floor(F.col(OFFSET_US) / F.col(WIDTH)).cast("long")))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    df = (df.withColumn(OFFSET_US, micros_between(epoch, F.col(ts).cast("timestamp_ntz")))
+          .withColumn("_day", F.floor(F.col(OFFSET_US) / DAY_US).cast("long")))
+    order = Window.partitionBy(key).orderBy("_day")
+    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(
+        1, Window.unboundedFollowing)
+    width = F.greatest(F.lit(int(min_width_us)), F.floor(F.lit(DAY_US) * target / F.col("_rows")))
+    days = (df.groupBy(key, "_day").agg(F.count(F.lit(1)).alias("_rows"))
+            .withColumn("_slices", F.greatest(F.lit(1), F.floor(F.lit(DAY_US) / width)).cast("long"))
+            .withColumn("_share", F.floor(F.coalesce(F.sum("_rows").over(before), F.lit(0)) / target))
+            .withColumn("_new", F.coalesce(
+                (F.col("_slices") > 1) | (F.lag("_slices").over(order) > 1)
+                | (F.lag("_share").over(order) != F.col("_share")), F.lit(True)))
+            .withColumn("_first", F.sum(F.when(F.col("_new"), F.col("_slices")).otherwise(0)).over(order)
+                        - F.col("_slices"))
+            .withColumn("_next_day", F.min(F.when(F.col("_new"), F.col("_day"))).over(after))
+            .select(key, "_day", "_slices", "_first", "_next_day"))
+    slice_us = F.floor(F.lit(DAY_US) / F.col("_slices"))
+    part = F.least(F.floor((F.col(OFFSET_US) - F.col("_day") * DAY_US) / slice_us), F.col("_slices") - 1)
+    ends = (F.when(part < F.col("_slices") - 1, F.col("_day") * DAY_US + (part + 1) * slice_us)
+            .otherwise(F.col("_next_day") * DAY_US))
+    return (df.join(days, [key, "_day"])
+            .withColumn(BUCKET, (F.col("_first") + part).cast("long"))
+            .withColumn(ENDS, ends.cast("long"))
+            .drop("_day", "_slices", "_first", "_next_day"))
 
 
 def drop_bucket_columns(df: DataFrame) -> DataFrame:
-    return df.drop(BUCKET, HALO, T0, WIDTH, OFFSET_US)
+    return df.drop(BUCKET, HALO, ENDS, OFFSET_US)
 
 
 def with_row_halo(df: DataFrame, k: int, key: str = "symbol",
@@ -114,8 +128,7 @@ def with_time_halo(df: DataFrame, range_us: int) -> DataFrame:
     ``df`` must come from :func:`assign_buckets` with ``min_width_us`` at
     least ``range_us``, so a row can only reach into the following bucket.
     """
-    next_start = (F.col(BUCKET) + 1) * F.col(WIDTH)
-    halo = (df.filter(F.col(OFFSET_US) >= next_start - F.lit(int(range_us)))
+    halo = (df.filter(F.col(OFFSET_US) >= F.col(ENDS) - F.lit(int(range_us)))
             .withColumn(BUCKET, F.col(BUCKET) + 1)
             .withColumn(HALO, F.lit(True)))
     return df.withColumn(HALO, F.lit(False)).unionByName(halo)

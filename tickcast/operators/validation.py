@@ -19,19 +19,14 @@ def tick_reason():
 def quote_validation(raw_ticks: DataFrame) -> DataFrame:
     """Every raw tick with its reason; all but one copy of a tick are ``duplicate``.
 
-    Copies are identical, so the judged copy is the first one met in scan
-    order (the smallest ``monotonically_increasing_id``). The per-tick minimum
-    is an aggregate combined map-side, and the join back is split by adaptive
-    execution when one tick has very many copies.
+    Copies are identical, so equal rows are counted, combined before the shuffle,
+    and each count comes back as one judged row and so many duplicates less one.
     """
-    rows = raw_ticks.select("tick_id", "symbol", "ts", "current_price", "high", "low",
-                            F.monotonically_increasing_id().alias("_row"))
-    first = rows.groupBy("tick_id").agg(F.min("_row").alias("_first"))
-    judged = rows.join(first, "tick_id")
-    return judged.select(
-        "tick_id", "symbol", "ts",
-        F.when(F.col("_row") != F.col("_first"), F.lit("duplicate"))
-        .otherwise(tick_reason()).alias("reason"))
+    columns = ["tick_id", "symbol", "ts", "current_price", "high", "low"]
+    counted = raw_ticks.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    return copies.select("tick_id", "symbol", "ts", F.when(F.col("_copy") > 1, F.lit("duplicate"))
+                         .otherwise(tick_reason()).alias("reason"))
 
 
 BAR_NUMBERS = ["prev_close_price", "open_price", "high_price", "low_price",
