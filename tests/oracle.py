@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["quote_ticks", "daily_bars", "quote_payloads", "quote_messages", "instruments",
-          "file_ledger", "training_runs", "model_registry", "forecasts"]
+          "file_ledger", "training_runs", "model_registry", "forecasts", "forest_trees"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -749,6 +749,78 @@ e(symbol, i, tick_id, ts, fast, slow, line, sig) AS (
 SELECT tick_id, symbol, ts, line AS macd, sig AS signal, line - sig AS histogram FROM e"""
 
 
+COMPLETE_BAR_HISTORY_SQL = "WITH " + _BARS + """,
+k AS (SELECT DISTINCT tick_id, symbol, ts, current_price AS p, high, low, volume FROM quote_ticks),
+days AS (
+  SELECT symbol, ts::DATE AS bar_date, ts::DATE + INTERVAL 16 HOURS AS bar_ts,
+         arg_min(p, (ts, tick_id)) FILTER (p > 0) AS open_price,
+         greatest(max(p) FILTER (p > 0), max(high) FILTER (high > 0), max(low) FILTER (low > 0)) AS high_price,
+         least(min(p) FILTER (p > 0), min(high) FILTER (high > 0), min(low) FILTER (low > 0)) AS low_price,
+         arg_max(p, (ts, tick_id)) FILTER (p > 0) AS current_price, max(volume) AS volume
+  FROM k WHERE isodow(ts) < 6 GROUP BY ALL HAVING count(*) FILTER (p > 0) > 0),
+every AS (
+  SELECT symbol, bar_date, bar_ts, prev_close_price, open_price, high_price, low_price, current_price,
+         volume, 'file' AS source FROM merged
+  UNION ALL
+  SELECT symbol, bar_date, bar_ts, NULL, open_price, high_price, low_price, current_price, volume, 'quotes'
+  FROM days ANTI JOIN merged USING (symbol, bar_date))
+SELECT * REPLACE (CASE WHEN source = 'file' THEN prev_close_price ELSE coalesce(
+    last_value(current_price IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY bar_date
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), open_price) END AS prev_close_price)
+FROM every"""
+
+FOREST_FEATURE_IMPORTANCE_SQL = "WITH m AS (" + LATEST_VALID_MODELS_SQL + """),
+f AS (SELECT * FROM m WHERE model_type = 'forest' AND valid),
+n AS (SELECT model_id, tree_id, unnest(nodes) AS n FROM forest_trees),
+w AS (SELECT model_id, tree_id, n.node AS node, n.input AS input, n.samples * n.impurity AS w,
+             n.samples AS samples FROM n),
+d AS (SELECT k.model_id, k.input, (k.w - a.w - b.w) / r.samples AS decrease
+      FROM w k JOIN w a ON a.tree_id = k.tree_id AND a.node = 2 * k.node
+      JOIN w b ON b.tree_id = k.tree_id AND b.node = 2 * k.node + 1
+      JOIN w r ON r.tree_id = k.tree_id AND r.node = 1 WHERE k.input IS NOT NULL),
+c AS (SELECT model_id, count(*) AS trees FROM forest_trees GROUP BY ALL),
+i AS (SELECT symbol, model_id, trees, unnest(feature_names) AS input FROM f JOIN c USING (model_id)),
+s AS (SELECT symbol, i.model_id, i.input, coalesce(sum(decrease), 0) / any_value(trees) AS mean_decrease
+      FROM i LEFT JOIN d ON d.model_id = i.model_id AND d.input = i.input GROUP BY ALL)
+SELECT *, mean_decrease / nullif(sum(mean_decrease) OVER (PARTITION BY symbol), 0) AS share FROM s"""
+
+SCALER_DRIFT_SQL = "WITH m AS (" + LATEST_VALID_MODELS_SQL + "),\n" + _BAR_FEATURES + """,
+i AS (SELECT symbol, model_type, model_id, saved_at, unnest(feature_names) AS input,
+             unnest(scaler_mean) AS mean, unnest(scaler_std) AS std
+      FROM m WHERE valid AND model_type IN ('forest', 'lstm')),
+k AS (SELECT DISTINCT tick_id, symbol, ts, current_price, open, high, low, volume FROM quote_ticks),
+v AS (SELECT 'forest' AS model_type, symbol, ts, input, x FROM
+        (UNPIVOT k ON current_price, open, high, low, volume INTO NAME input VALUE x)
+      UNION ALL
+      SELECT 'lstm', symbol, bar_ts, input, x FROM
+        (UNPIVOT (SELECT symbol, bar_ts, COLUMNS(lambda c: c NOT IN ('symbol', 'bar_ts', 'bar_date'))::DOUBLE
+                  FROM features) ON * EXCLUDE (symbol, bar_ts) INTO NAME input VALUE x))
+SELECT symbol, model_type, model_id, input, count(x) AS n,
+       avg((x - mean) / CASE WHEN std = 0 THEN 1 ELSE std END) AS shift,
+       stddev_pop((x - mean) / CASE WHEN std = 0 THEN 1 ELSE std END) AS spread
+FROM i LEFT JOIN v USING (symbol, model_type, input)
+WHERE x IS NULL OR ts > saved_at GROUP BY ALL
+UNION ALL
+SELECT symbol, model_type, model_id, input, 0, NULL, NULL FROM i
+WHERE EXISTS (FROM v WHERE v.symbol = i.symbol AND v.model_type = i.model_type AND v.input = i.input)
+  AND NOT EXISTS (FROM v WHERE v.symbol = i.symbol AND v.model_type = i.model_type AND v.input = i.input
+                  AND v.ts > i.saved_at)"""
+
+SIGNAL_BACKTEST_SQL = "WITH " + _TICKS + ",\n" + _FORECAST_SIGNALS + """,
+p AS (SELECT DISTINCT tick_id, symbol, ts, current_price AS p FROM quote_ticks WHERE current_price > 0),
+a AS (SELECT symbol, made_at AS ts, forecast_id, action FROM fs WHERE action <> 'HOLD'),
+e AS (SELECT symbol, ts, 0 AS kind, forecast_id AS id, action, NULL AS p FROM a
+      UNION ALL SELECT symbol, ts, 1, tick_id, NULL, p FROM p),
+h AS (SELECT *, coalesce(last_value(action IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY ts, kind, id)
+                         = 'BUY', false) AS held FROM e),
+s AS (SELECT *, lead(p) OVER w AS next, coalesce(lag(held) OVER w, false) AS was_held
+      FROM h WHERE kind = 1 WINDOW w AS (PARTITION BY symbol ORDER BY ts, id))
+SELECT symbol, count(*) AS ticks, count(*) FILTER (held AND NOT was_held) AS entries,
+       (coalesce(product(next / p) FILTER (held AND next IS NOT NULL), 1) - 1) * 100 AS strategy_return_pct,
+       (arg_max(p, (ts, id)) / arg_min(p, (ts, id)) - 1) * 100 AS buy_hold_return_pct
+FROM s GROUP BY symbol"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> reference SQL text, for every job SQL can state."""
     out = {}

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tickcast.functions.calendar import market_open
 from tickcast.operators import forecasts as fc
+from tickcast.operators import model_review as review
 from tickcast.operators import registry as reg
 from tickcast.operators import snapshots as snap
 from tickcast.operators.scoring import model_inputs
 from tickcast.operators.training import random_split as seeded_split
+from tickcast.plans.bars import bar_feature_table
 from tickcast.plans.quotes import TICK_VALUES, conform_quotes, symbol_labels
 from tickcast.sources.tables import DEFAULT_AS_OF, as_of_literal, load_ticks, read_table
 
@@ -125,3 +127,24 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
                       "change_pct", "pct_from_high", "pct_from_low", "minutes_since_change",
                       "stale", market_open(at).alias("market_open"), "r2", "accuracy",
                       "metrics_at", "avg_confidence")
+
+
+def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each input adds to the newest forest of a symbol."""
+    return review.forest_feature_importance(read_table(spark, tables_dir, "model_registry"),
+                                            read_table(spark, tables_dir, "forest_trees"))
+
+
+def scaler_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far new data have left the scalers of the newest forests and sequence models."""
+    models = read_table(spark, tables_dir, "model_registry")
+    ticks = load_ticks(spark, tables_dir, ["symbol", "ts", "current_price", "open", "high", "low", "volume"])
+    return review.scaler_drift(models, ticks, "forest", "ts").unionByName(
+        review.scaler_drift(models, bar_feature_table(spark, tables_dir), "lstm", "bar_ts"))
+
+
+def signal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return of the logged advice per symbol against buying and holding."""
+    ticks = load_ticks(spark, tables_dir, ["symbol", "ts", "current_price"])
+    signals = fc.forecast_signals(read_table(spark, tables_dir, "forecasts"), ticks)
+    return review.signal_backtest(signals, ticks)

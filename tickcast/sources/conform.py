@@ -8,7 +8,7 @@ bar files, whose symbol is only in the file name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickcast.sources.tables import unique_bars, unique_ticks
@@ -113,3 +113,33 @@ def merge_bar_history(bars: DataFrame) -> DataFrame:
     merged = (rows.groupBy("symbol", "bar_date")
               .agg(F.max_by(F.struct(*payload), "_rank").alias("_w")))
     return merged.select("symbol", "bar_date", *[F.col("_w")[c].alias(c) for c in payload])
+
+
+def complete_bar_history(merged: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Merged file bars, and for weekdays without one a bar from the day's ticks.
+
+    ``ticks`` has one row per ``tick_id``. A quote bar's previous close is the
+    latest earlier close of the whole history, else its own opening price.
+    """
+    def positive(column: str) -> Column:
+        return F.when(F.col(column) > 0, F.col(column))
+
+    at = F.when(F.col("current_price") > 0, F.struct("ts", "tick_id"))
+    quoted = ["current_price", "high", "low"]
+    days = (ticks.withColumn("bar_date", F.to_date("ts")).where(F.weekday("bar_date") < 5)
+            .groupBy("symbol", "bar_date")
+            .agg(F.min_by("current_price", at).alias("open_price"),
+                 F.greatest(*[F.max(positive(c)) for c in quoted]).alias("high_price"),
+                 F.least(*[F.min(positive(c)) for c in quoted]).alias("low_price"),
+                 F.max_by("current_price", at).alias("current_price"), F.max("volume").alias("volume"))
+            .where("current_price IS NOT NULL").join(merged, ["symbol", "bar_date"], "left_anti")
+            .withColumn("bar_ts", F.expr("CAST(bar_date AS timestamp_ntz) + INTERVAL 16 HOURS"))
+            .withColumns({"prev_close_price": F.lit(None).cast("double"), "source": F.lit("quotes")}))
+    columns = ["symbol", "bar_date", "bar_ts", "prev_close_price", "open_price", "high_price",
+               "low_price", "current_price", "volume", "source"]
+    rows = merged.withColumn("source", F.lit("file")).select(*columns).unionByName(days.select(*columns))
+    earlier = (Window.partitionBy("symbol").orderBy("bar_date")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    close = F.coalesce(F.last("current_price", ignorenulls=True).over(earlier), F.col("open_price"))
+    return rows.withColumn("prev_close_price", F.when(F.col("source") == "quotes", close)
+                           .otherwise(F.col("prev_close_price")))

@@ -32,6 +32,7 @@ TABLE_COLUMNS = {
                        "coefficients", "intercept", "artifact_path"],
     "forecasts": ["forecast_id", "symbol", "tick_id", "ts", "model_id",
                   "model_type", "predicted_price", "confidence", "made_at"],
+    "forest_trees": ["tree_id", "model_id", "nodes"],
 }
 
 #: Default "now" of the dashboard reports.
