@@ -15,7 +15,7 @@ from tickcast.sources.tables import table_path
 BROADCAST_MAX_ROWS = 100_000
 
 #: Bytes of rows sent to a Python worker at once; a longer row goes alone.
-ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 4 << 20
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = UPPER.lower()

@@ -38,7 +38,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Characters tokenised at once; a longer text goes alone.
 CHUNK_CHARS = 4 << 20
 #: Distinct words whose ids a worker keeps.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 1_000_000
 
 PIECES = T.ArrayType(T.StructType([
     T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text scanned at once; a longer text goes alone.
-SCAN_BYTES = 1 << 20
+SCAN_BYTES = 1 << 18
 MASK64 = (1 << 64) - 1
 
 
