@@ -148,3 +148,10 @@ def signal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     ticks = load_ticks(spark, tables_dir, ["symbol", "ts", "current_price"])
     signals = fc.forecast_signals(read_table(spark, tables_dir, "forecasts"), ticks)
     return review.signal_backtest(signals, ticks)
+
+
+def forest_version_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each saved forest forecast the next price while it was the newest."""
+    ticks = load_ticks(spark, tables_dir, ["symbol", "ts", "current_price", "open", "high", "low", "volume"])
+    return review.forest_version_performance(ticks, read_table(spark, tables_dir, "model_registry"),
+                                             read_table(spark, tables_dir, "forest_trees"))
