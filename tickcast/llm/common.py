@@ -68,5 +68,6 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.
     def run(batches):
         for batch in batches:
             yield from function(batch)
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)

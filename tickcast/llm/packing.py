@@ -37,6 +37,8 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Characters tokenised at once; a longer text goes alone.
 CHUNK_CHARS = 4 << 20
+#: Words given to the tokenizer at once; its results take much memory.
+ENCODED_WORDS = 20_000
 #: Distinct words whose ids a worker keeps.
 REMEMBERED_WORDS = 1_000_000
 
@@ -78,10 +80,11 @@ class WordIds:
         whole = set(new).difference(word for word, _, _ in cut)
         whole.update(part for _, *parts in cut for part in parts)
         whole = [part for part in whole if part not in self.places]
-        if whole:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, encoded), np.int64, len(whole))
-            self.add(whole, np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum()),
+        for k in range(0, len(whole), ENCODED_WORDS):
+            part = whole[k:k + ENCODED_WORDS]
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            sizes = np.fromiter(map(len, encoded), np.int64, len(part))
+            self.add(part, np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum()),
                      np.cumsum(sizes))
         if cut:
             ids, ends = self.gather(self.find([part for _, *parts in cut for part in parts]))
@@ -150,6 +153,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_path: str,
                 whole = np.append(ids[start:end], np.uint32(END_ID)).astype("<u4")
                 cut_texts.append([(k, at, len(part := whole[at:at + length]), part.tobytes())
                                   for k, at in enumerate(range(0, len(whole), length))])
+            pa.default_memory_pool().release_unused()
         return pa.array(cut_texts, pa.list_(pa.struct([
             ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])))
 
