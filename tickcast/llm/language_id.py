@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tickcast.llm.common import in_fold, load, map_batches, prepare_workers
 from tickcast.llm.linear_text import NON_LETTERS
-from tickcast.llm.word_hashes import text_bytes
+from tickcast.llm.word_hashes import text_bytes, word_bounds
 
 #: About how many documents of each language the counts are taken from.
 FIT_PER_LANGUAGE = 5_000
@@ -47,11 +47,7 @@ def grams(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     The first gram of a word starts with the space before it.
     """
     codes = CODES[data]
-    inside = codes > 0
-    first = np.zeros(len(data) + 1, bool)
-    first[0] = first[ends] = True
-    starts = np.flatnonzero(inside & (first[:-1] | ~np.append(False, inside[:-1])))
-    stops = np.flatnonzero(inside & (first[1:] | ~np.append(inside[1:], False))) + 1
+    starts, stops = word_bounds(codes > 0, ends)
     one, two = np.append(0, codes[:-1]), np.append([0, 0], codes[:-2])[:len(codes)]
     one[starts] = two[starts] = 0
     second = starts[stops - starts > 1] + 1

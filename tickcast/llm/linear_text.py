@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickcast.llm.word_hashes import (MASK64, PLACE, UNPLACE, _power_table, letter_table, mixed,
-                                      text_bytes)
+from tickcast.llm.word_hashes import (MASK64, UNPLACE, letter_table, mixed, power_table, prefix_sums,
+                                      text_bytes, word_bounds)
 
 #: Every ASCII byte that is no letter parts words here.
 NON_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
@@ -47,13 +47,8 @@ def word_features(texts: pa.Array, keep: np.ndarray | None = None) -> list[np.nd
     found = []
     for _, data, ends in text_bytes(texts):
         values = table[data]
-        inside = np.append(values != 0, False)
-        first = np.zeros(len(data) + 1, bool)
-        first[0] = first[ends] = True
-        starts = np.flatnonzero(inside[:-1] & (first[:-1] | ~np.append(False, inside[:-2])))
-        stops = np.flatnonzero(inside[:-1] & (first[1:] | ~inside[1:])) + 1
-        sums = np.append(np.uint64(0), np.cumsum(values * _power_table(PLACE, len(data)), dtype=np.uint64))
-        unplace = _power_table(UNPLACE, len(data))
+        starts, stops = word_bounds(values != 0, ends)
+        sums, unplace = prefix_sums(values), power_table(UNPLACE, len(data))
         features, owners = [], []
         for size in (0, *BEGINNINGS):
             long = stops - starts > size

@@ -25,7 +25,7 @@ RUN_FACTORS = _random_words(64, 2) | np.uint64(1)
 _powers = {PLACE: np.ones(1, np.uint64), UNPLACE: np.ones(1, np.uint64)}
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
+def power_table(base: int, size: int) -> np.ndarray:
     if len(_powers[base]) < size:
         table = np.full(size, base, np.uint64)
         table[0] = 1
@@ -65,17 +65,27 @@ def letter_table(breaks: bytes, lower: bool = True) -> np.ndarray:
     return table
 
 
+def word_bounds(inside: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and stop: runs of ``inside`` bytes, parted at the texts' ends."""
+    parted = np.zeros(len(inside) + 1, bool)
+    parted[0] = parted[ends] = True
+    starts = np.flatnonzero(inside & (parted[:-1] | ~np.append(False, inside[:-1])))
+    stops = np.flatnonzero(inside & (parted[1:] | ~np.append(inside[1:], False))) + 1
+    return starts, stops
+
+
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Sums of the bytes' values by place; their differences give the hashes of words."""
+    return np.append(np.uint64(0), np.cumsum(values * power_table(PLACE, len(values)), dtype=np.uint64))
+
+
 def hash_words(data: np.ndarray, ends: np.ndarray,
                table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words, each text's end among them, and each word's bytes."""
     values = table[data]
-    inside = values != 0
-    first = np.zeros(len(data) + 1, bool)
-    first[0] = first[ends] = True
-    starts = np.flatnonzero(inside & (first[:-1] | ~np.append(False, inside[:-1])))
-    stops = np.flatnonzero(inside & (first[1:] | ~np.append(inside[1:], False))) + 1
-    sums = np.append(np.uint64(0), np.cumsum(values * _power_table(PLACE, len(data)), dtype=np.uint64))
-    hashes = mixed((sums[stops] - sums[starts]) * _power_table(UNPLACE, len(data))[starts])
+    starts, stops = word_bounds(values != 0, ends)
+    sums = prefix_sums(values)
+    hashes = mixed((sums[stops] - sums[starts]) * power_table(UNPLACE, len(data))[starts])
     return hashes, np.searchsorted(starts, ends), stops - starts
 
 
