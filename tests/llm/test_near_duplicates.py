@@ -6,11 +6,13 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from tests.llm.helpers import documents, sentence, words_of
-from tickcast.llm.components import connected_components
+from tickcast.llm.components import components_by_leaders, connected_components
 from tickcast.llm.embedding_dedup import lattice_points, similar_vectors
 from tickcast.llm.minhash_dedup import (drop_near_duplicates, estimated_similarity, near_duplicates,
-                                        registers)
+                                        registers, similar_sets)
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -87,6 +89,31 @@ def test_components_of_chains_and_stars(spark):
     assert {r.id: r.component_id for r in found} == root and len(found) == len(root)
 
 
+@pytest.mark.parametrize("size", [3, 1300])
+def test_members_with_dissimilar_leaders_are_linked(spark, size):
+    """One group in which only the last two are similar, and so are 7 and 9 of large groups."""
+    links = {(size - 2, size - 1)} | ({(7, 9)} if size > 9 else set())
+    members = spark.range(size).selectExpr("1L AS band", "id")
+
+    def alike(left, right):
+        pairs = [[(min(a, b), max(a, b)) in links for b in right.to_pylist()] for a in left.to_pylist()]
+        return np.array(pairs)
+
+    found = components_by_leaders(
+        members, lambda pairs: pairs.join(spark.createDataFrame(sorted(links), "a long, b long"), ["a", "b"]),
+        lambda ids: ids.selectExpr("id", "id AS item"), alike)
+    assert {tuple(r) for r in found.collect()} == {(i, min(link)) for link in links for i in link}
+
+
+def test_blocks_of_sets_match_single_comparisons():
+    rng = np.random.default_rng(13)
+    pool = np.unique(rng.integers(0, 2 ** 64 - 1, 9000, np.uint64))
+    sets = [pool[rng.random(len(pool)) < share] for share in (0.9, 0.93, 0.97, 1, 0.5, 0.001)]
+    left, right = (pa.array([s.tobytes() for s in side], pa.binary()) for side in (sets, sets[::-1]))
+    wanted = [[len(np.intersect1d(a, b)) >= 0.9 * len(np.union1d(a, b)) for b in sets[::-1]] for a in sets]
+    assert similar_sets(left, right, 0.9).tolist() == wanted
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(9)
     base = rng.normal(size=(30, 16))

@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickcast.llm.common import tasks_for
+from tickcast.llm.common import prepare_workers, tasks_for
 from tickcast.session import materialize
 
+#: Members outside a group's largest component up to which they are compared as pairs.
+FEW = 16
+#: Members of a block; two blocks are compared in one task.
+BLOCK_MEMBERS = 500
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component_id)`` for every id in ``links (a, b)``; the smallest id names it.
@@ -50,14 +57,19 @@ def _linked_to_smallest(edges: DataFrame, tasks: int) -> DataFrame:
     return edges.join(lows, F.col("a") == F.col("id")).select("id", "b", "low").coalesce(tasks)
 
 
-def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                          items: Callable[[DataFrame], DataFrame],
+                          alike: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
     """Components of similar items from groups in which similar items tend to meet.
 
     ``members`` has ``(band, id)``; ``verify`` keeps the similar ones of pairs
     ``(a, b)``. In a group, each member is compared with a leader, the member that
     shares the most groups, so a group of n copies costs n comparisons. As long as
     a round finds links, groups that still span several components choose another
-    leader. Returns ``(id, component_id)`` for items with links.
+    leader. Members of different components that are left in a group are then all
+    compared: few of them as pairs, many in blocks, for which ``items`` gives
+    ``(id, item)`` of ids and ``alike`` the matrix of similar items of two blocks.
+    Returns ``(id, component_id)`` for items with links.
     """
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(members.join(sizes, "band"))
@@ -66,7 +78,7 @@ def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], Data
     scores = members.groupBy("id").agg(F.sum("size").alias("score")).coalesce(tasks)
     groups = materialize(members.drop("size").join(scores, "id").withColumns(
         {"led": F.lit(False), "component_id": F.col("id")}).coalesce(tasks))
-    links = components = None
+    links = None
     while True:
         candidate = F.when(~F.col("led"), F.struct("score", (-F.col("id")).alias("low"), "component_id"))
         leaders = (groups.groupBy("band").agg(F.max(candidate).alias("first")).where("first IS NOT NULL")
@@ -76,17 +88,94 @@ def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], Data
         pairs = met.where("component_id <> leader_component").select(
             F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         found = materialize(verify(pairs.coalesce(tasks)))
+        met = met.withColumn("led", F.col("led") | (F.col("id") == F.col("leader"))).select(*groups.columns)
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
-        components = materialize(connected_components(links))
-        groups = (met.withColumn("led", F.col("led") | (F.col("id") == F.col("leader")))
-                  .select("band", "id", "score", "led").join(components, "id", "left")
-                  .withColumn("component_id", F.coalesce("component_id", "id")).coalesce(tasks))
-        spread = groups.groupBy("band").agg(F.min("component_id").alias("low"),
-                                            F.max("component_id").alias("high"))
-        spread = spread.where("low < high").select("band").coalesce(tasks)
-        groups = materialize(groups.join(spread, "band", "left_semi").coalesce(tasks))
-    if components is None:
+        groups = _spread_groups(met, connected_components(links), tasks)
+    left = _never_compared(met, tasks)
+    few = left.where(F.col("others") <= FEW)
+    pairs = few.join(few.where("other").select("band", F.col("id").alias("with"),
+                                               F.col("component_id").alias("with_component")), "band")
+    pairs = pairs.where("component_id <> with_component").select(
+        F.least("id", "with").alias("a"), F.greatest("id", "with").alias("b")).distinct()
+    many = left.where(F.col("others") > FEW)
+    for rest in (pairs, many):
+        if not rest.isEmpty():
+            found = materialize(verify(pairs) if rest is pairs else _block_links(many, items, alike))
+            links = found if links is None else links.unionByName(found)
+    if links is None:
         return groups.select("id", "component_id").limit(0)
-    return components
+    return connected_components(links)
+
+
+def _spread_groups(groups: DataFrame, components: DataFrame, tasks: int) -> DataFrame:
+    """The groups that span several of the components, with these."""
+    groups = (groups.drop("component_id").join(materialize(components), "id", "left")
+              .withColumn("component_id", F.coalesce("component_id", "id")).coalesce(tasks))
+    spread = groups.groupBy("band").agg(F.min("component_id").alias("low"),
+                                        F.max("component_id").alias("high"))
+    spread = spread.where("low < high").select("band").coalesce(tasks)
+    return materialize(groups.join(spread, "band", "left_semi").coalesce(tasks))
+
+
+def _never_compared(groups: DataFrame, tasks: int) -> DataFrame:
+    """Members that never led, of groups in which these span several components.
+
+    ``other`` marks those outside the group's largest component; there are
+    ``others`` of them, and ``main`` within it.
+    """
+    groups = groups.where("NOT led").select("band", "id", "component_id")
+    parts = groups.groupBy("band", "component_id").agg(F.count("*").alias("size")).coalesce(tasks)
+    parts = parts.groupBy("band").agg(F.max(F.struct("size", "component_id")).alias("largest"),
+                                      F.sum("size").alias("size")).where("size > largest.size")
+    return materialize(groups.join(parts.coalesce(tasks), "band").select(
+        "band", "id", "component_id", (F.col("component_id") != F.col("largest.component_id")).alias("other"),
+        (F.col("size") - F.col("largest.size")).alias("others"), F.col("largest.size").alias("main")))
+
+
+def _block_links(members: DataFrame, items: Callable[[DataFrame], DataFrame],
+                 alike: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
+    """Links ``(a, b)`` that join what similar members of different components join.
+
+    Members outside the largest component are dealt into the first blocks of their
+    group, and these are compared with each other and with all further blocks.
+    """
+    prepare_workers(members.sparkSession)
+    first, further = (F.ceil(F.col(c) / BLOCK_MEMBERS).cast("int") for c in ("others", "main"))
+    dealt = F.xxhash64("id", "band")
+    placed = (members.withColumn("block", F.when(F.col("other"), F.pmod(dealt, first))
+                                 .otherwise(first + F.pmod(dealt, further)).cast("int"))
+              .withColumn("with", F.explode(F.sequence(
+                  F.lit(0), first - 1 + F.when(F.col("other"), further).otherwise(0))))
+              .select("band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
+                      "block", "id", "component_id"))
+    placed = placed.join(items(members.select("id").distinct()), "id")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        left, right = (rows.filter(pa.array(rows["block"].to_numpy() == rows[side][0].as_py()))
+                       for side in ("low", "high"))
+        links = np.empty((0, 2), np.int64)
+        if len(left) and len(right):
+            apart = left["component_id"].to_numpy()[:, None] != right["component_id"].to_numpy()
+            linked = apart & alike(left["item"].combine_chunks(), right["item"].combine_chunks())
+            links = joining_links(linked, left["id"].to_numpy(), right["id"].to_numpy())
+        return pa.table({"a": links.min(axis=1), "b": links.max(axis=1)})
+
+    return placed.groupBy("band", "low", "high").applyInArrow(compare, "a bigint, b bigint").distinct()
+
+
+def joining_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Links between rows ``left`` and columns ``right``, as few as join what all of them join."""
+    sides, names, found = (linked, linked.T), (left, right), []
+    fresh = [linked.any(axis=1), linked.any(axis=0)]
+    for start in np.flatnonzero(fresh[0]):
+        ahead = [(0, start)] if fresh[0][start] else []
+        fresh[0][start] = False
+        while ahead:
+            side, at = ahead.pop()
+            reached = np.flatnonzero(sides[side][at] & fresh[1 - side])
+            fresh[1 - side][reached] = False
+            found += [(names[side][at], names[1 - side][k]) for k in reached]
+            ahead += [(1 - side, k) for k in reached]
+    return np.array(found, np.int64).reshape(-1, 2)

@@ -4,7 +4,8 @@ In each of several tables, a unit vector is projected at random onto two spaces
 eight dimensions, and each projection is decoded to the nearest point of the E8
 lattice; both points together are its home cell. It also enters the neighbouring
 cells that one projection reaches through the other half of the lattice. Vectors
-that share a cell are compared with the cell's leader, which gives components.
+that share a cell are compared with the cell's leaders, and those still apart with
+each other, which gives components.
 Every link joins two vectors of one component, so exact link counts come from
 blocks of vectors within it; a large component is spread over many block pairs.
 
@@ -169,7 +170,9 @@ def similar_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> Da
     vectors = materialize(rows.groupBy("label", "vector").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     components = materialize(components_by_leaders(
-        lattice_cells(vectors), lambda pairs: similar_pairs(pairs, vectors, similarity)))
+        lattice_cells(vectors), lambda pairs: similar_pairs(pairs, vectors, similarity),
+        lambda ids: vectors.join(ids, "id").select("id", F.col("vector").alias("item")),
+        lambda left, right: stacked(left) @ stacked(right).T >= similarity))
     classes = (vectors.join(components, "id", "left")
                .join(link_counts(vectors, components, similarity), "id", "left")
                .select("label", "vector", F.coalesce("component_id", "id").alias("component_id"),

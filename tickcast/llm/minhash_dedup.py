@@ -6,9 +6,10 @@ bucket stores the leading zeros and the next ten bits of its smallest hash in 16
 bits. Documents with equal sets are one from here on.
 
 Bands of eight registers put similar documents into common groups, in which
-members are compared with leaders and not with each other. A comparison first
-estimates the Jaccard similarity from the registers, less the matches
-expected by chance; what may reach the threshold is then decided on both full sets.
+members are compared with leaders, and those still apart with each other. A
+comparison of a pair first estimates the Jaccard similarity from the registers, less
+the matches expected by chance; what may reach the threshold is then decided on both
+full sets. Where many members are apart, their full sets are compared in blocks.
 
 Documents without words, and null texts, are linked with nothing. Rows without an
 id are sketched but never name a component. Repeated rows are copies.
@@ -37,6 +38,8 @@ MANTISSA_BITS = 10
 BAND_REGISTERS = 8
 #: Standard errors below the threshold at which an estimate rules a pair out.
 ESTIMATE_MARGIN = 5
+#: Shingles whose places in two blocks of sets are compared at once.
+SLICE_SHINGLES = 4_096
 
 
 def shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -102,6 +105,48 @@ def bands(sketches: DataFrame) -> DataFrame:
     return sketches.select("id", F.explode(hashed).alias("band"))
 
 
+def full_sets(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """``(id, set)``: the shingle sets of the documents with these ids, as bytes."""
+
+    def sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        found = pa.array([s.tobytes() for s in shingle_sets(batch)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], found], ["id", "set"])
+
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = texts.join(small_or_shuffled(ids.withColumnRenamed("id", "doc_id")), "doc_id", "left_semi")
+    return materialize(map_batches(texts, sets, "id bigint, set binary"))
+
+
+def reaches(shared: np.ndarray, union: np.ndarray, similarity: float) -> np.ndarray:
+    return round(100 * similarity) * union <= 100 * shared
+
+
+def similar_sets(left: pa.Array, right: pa.Array, similarity: float) -> np.ndarray:
+    """Which sets of ``left`` (rows) and ``right`` (columns) reach the similarity.
+
+    Shared shingles are counted by products of slices of the incidence matrices.
+    """
+    sides = [[np.frombuffer(s.as_buffer(), np.uint64) for s in side] for side in (left, right)]
+    sizes = [np.array([len(s) for s in side]) for side in sides]
+    merged = [np.concatenate(side) for side in sides]
+    both = np.intersect1d(*merged)
+    owners = [np.repeat(np.arange(len(s)), s) for s in sizes]
+    places = [np.searchsorted(both, m) for m in merged]
+    known = [np.append(both, 0)[at] == m for at, m in zip(places, merged)]
+    cells = [(at[k], owner[k]) for at, k, owner in zip(places, known, owners)]
+    cells = [(at[order], owner[order]) for at, owner in cells for order in [np.argsort(at, kind="stable")]]
+    shared = np.zeros((len(left), len(right)))
+    for low in range(0, len(both), SLICE_SHINGLES):
+        parts = []
+        for (at, owner), side in zip(cells, sides):
+            begin, end = np.searchsorted(at, [low, low + SLICE_SHINGLES])
+            part = np.zeros((len(side), SLICE_SHINGLES), np.float32)
+            part[owner[begin:end], at[begin:end] - low] = 1
+            parts.append(part)
+        shared += parts[0] @ parts[1].T
+    return reaches(shared, sizes[0][:, None] + sizes[1] - shared, similarity)
+
+
 def verified_links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame,
                    similarity: float) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets reach the similarity."""
@@ -122,7 +167,7 @@ def verified_links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame,
             left, right = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
             shared = len(np.intersect1d(left, right, assume_unique=True))
             union = len(left) + len(right) - shared
-            keep.append(round(100 * similarity) * union <= 100 * shared)
+            keep.append(reaches(shared, union, similarity))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def with_side(df: DataFrame, side: str, table: DataFrame, *columns: str) -> DataFrame:
@@ -137,15 +182,7 @@ def verified_links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame,
     pairs = materialize(map_batches(pairs, likely, "a bigint, b bigint"))
     if pairs.isEmpty():
         return pairs
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-
-    def full_sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sets = pa.array([s.tobytes() for s in shingle_sets(batch)], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], sets], ["id", "set"])
-
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    texts = texts.join(small_or_shuffled(wanted), "doc_id", "left_semi")
-    sets = materialize(map_batches(texts, full_sets, "id bigint, set binary"))
+    sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), documents)
     pairs = with_side(with_side(pairs, "a", sets, "set"), "b", sets, "set")
     return map_batches(pairs, similar, "a bigint, b bigint").distinct().coalesce(tasks)
 
@@ -161,7 +198,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         sketches.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles")
         .agg(F.min_by("sketch", "doc_id").alias("sketch"), F.min("doc_id").alias("id")))
     components = components_by_leaders(
-        bands(distinct), lambda pairs: verified_links(pairs, distinct, documents, similarity))
+        bands(distinct), lambda pairs: verified_links(pairs, distinct, documents, similarity),
+        lambda ids: full_sets(ids, documents).dropDuplicates(["id"]).withColumnRenamed("set", "item"),
+        lambda left, right: similar_sets(left, right, similarity))
     classes = (distinct.join(components, "id", "left")
                .select("set_key", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
     named = sketches.drop("sketch").join(classes, ["set_key", "n_shingles"], "left")
