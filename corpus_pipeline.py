@@ -22,13 +22,16 @@ from tickcast.llm.quality import accepted_documents, fit_quality
 from tickcast.session import new_work_dir
 from tickcast.sources.tables import table_path
 
+#: Documents that share this part of their word runs count as copies.
+COPY_SIMILARITY = 0.8
+
 
 def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return accepted_documents(docs, fit_quality(docs, load(spark, sf_dir, "labels", "doc_id", "quality")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, similarity=COPY_SIMILARITY)
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

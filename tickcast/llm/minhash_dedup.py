@@ -5,7 +5,7 @@ whole sequence is the only one. Hashed shingles fall into 256 buckets, and each
 bucket stores the leading zeros and the next ten bits of its smallest hash in 16
 bits. Documents with equal sets are one from here on.
 
-Bands of eight registers put similar documents into common groups, in which
+Bands of registers, shorter for a lower threshold, put similar documents into common groups, in which
 members are compared with leaders, and those still apart with each other. A
 comparison of a pair first estimates the Jaccard similarity from the registers, less
 the matches expected by chance; what may reach the threshold is then decided on both
@@ -35,7 +35,8 @@ WORD_BREAKS = bytes([0x20, *range(0x09, 0x0E)])
 BUCKET_BITS = 8
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
-BAND_REGISTERS = 8
+#: Chance to share no band that a pair at the threshold may have.
+MISSED = 1e-4
 #: Standard errors below the threshold at which an estimate rules a pair out.
 ESTIMATE_MARGIN = 5
 #: Shingles whose places in two blocks of sets are compared at once.
@@ -97,11 +98,18 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                        "doc_id bigint, n_shingles bigint, set_key bigint, sketch binary")
 
 
-def bands(sketches: DataFrame) -> DataFrame:
+def band_registers(similarity: float) -> int:
+    """The most registers a band can have for pairs at the similarity to share one."""
+    return max((n for n in range(1, BUCKETS + 1) if (1 - similarity ** n) ** (BUCKETS // n) <= MISSED),
+               default=1)
+
+
+def bands(sketches: DataFrame, similarity: float) -> DataFrame:
     """``(band, id)`` for each band of registers of each sketch."""
-    width = 2 * BAND_REGISTERS
+    count = band_registers(similarity)
+    width = 2 * count
     hashed = F.array(*[F.xxhash64(F.lit(k), F.substring("sketch", 1 + width * k, width))
-                       for k in range(BUCKETS // BAND_REGISTERS)])
+                       for k in range(BUCKETS // count)])
     return sketches.select("id", F.explode(hashed).alias("band"))
 
 
@@ -198,7 +206,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         sketches.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles")
         .agg(F.min_by("sketch", "doc_id").alias("sketch"), F.min("doc_id").alias("id")))
     components = components_by_leaders(
-        bands(distinct), lambda pairs: verified_links(pairs, distinct, documents, similarity),
+        bands(distinct, similarity), lambda pairs: verified_links(pairs, distinct, documents, similarity),
         lambda ids: full_sets(ids, documents).dropDuplicates(["id"]).withColumnRenamed("set", "item"),
         lambda left, right: similar_sets(left, right, similarity))
     classes = (distinct.join(components, "id", "left")
