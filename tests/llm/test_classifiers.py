@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tests.llm.helpers import documents, sentence
 from tickcast.llm.common import in_fold
 from tickcast.llm.language_id import fit_languages, identify_languages
-from tickcast.llm.quality import accepted_documents, fit_quality, score_quality
+from tickcast.llm.quality import accepted_documents, fit_quality, metadata_matrix, score_quality
 from tickcast.llm.toxicity import fit_toxicity, score_toxicity, swap_identities
 
 ODD = {9001: None, 9002: "", 9003: "123 ...", 9004: "long " * 100_000}
@@ -65,6 +66,13 @@ def test_quality(spark, labelled):
     assert score_quality(table, None).where("score <> 0.5").count() == 0
 
 
+def test_sources_with_equal_endings_differ():
+    sources = pa.array(["news.example.com", "blog.example.com"])
+    rows = metadata_matrix(pa.RecordBatch.from_arrays(
+        [pa.array(["same", "same"]), pa.array(["aa", "aa"]), sources], ["text", "lang", "source"]))
+    assert (rows[0] != rows[1]).any()
+
+
 def test_languages(spark):
     rng = random.Random(12)
     letters = {"aa": "abcdefgh", "bb": "klmnopgh", "cc": "rstuéügh"}

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +73,7 @@ def metadata_matrix(batch: pa.RecordBatch) -> np.ndarray:
     slots = np.zeros((len(numbers), 2 * ORIGIN_SLOTS))
     for k, column in enumerate(("lang", "source")):
         values = batch[column].fill_null("").to_pylist()
-        hashed = [int.from_bytes(v.encode()[-8:], "big") for v in values]
+        hashed = [int.from_bytes(blake2b(v.encode(), digest_size=8).digest(), "big") for v in values]
         slots[np.arange(len(values)), k * ORIGIN_SLOTS
               + (mixed(np.array(hashed, np.uint64)) % np.uint64(ORIGIN_SLOTS)).astype(int)] = 1
     return np.hstack([numbers, numbers ** 2, slots])
