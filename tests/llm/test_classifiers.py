@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tests.llm.helpers import documents, sentence
 from tickcast.llm.common import in_fold
-from tickcast.llm.language_id import fit_languages, identify_languages
+from tickcast.llm.language_id import fit_languages, identify_languages, language_shares
 from tickcast.llm.quality import accepted_documents, fit_quality, metadata_matrix, score_quality
 from tickcast.llm.toxicity import fit_toxicity, score_toxicity, swap_identities
 
@@ -73,6 +74,15 @@ def test_sources_with_equal_endings_differ():
     assert (rows[0] != rows[1]).any()
 
 
+def test_every_language_is_tried():
+    """The second language explains too little, the third one four words that no other does."""
+    scores = np.array([[0, -5, -30]] * 60 + [[-1, 0, -30]] * 30 + [[-30, -30, 0]] * 4, float)
+    other = np.array([[0, -30, -30]] * 50 + [[-30, 0, -30]] * 40, float)
+    alone = language_shares(scores, np.array([0]), np.array([94]))[0]
+    beside = language_shares(np.vstack([scores, other]), np.array([0, 94]), np.array([94, 90]))[0]
+    assert (alone > 0).tolist() == [True, False, True] and np.allclose(alone, beside)
+
+
 def test_languages(spark):
     rng = random.Random(12)
     letters = {"aa": "abcdefgh", "bb": "klmnopgh", "cc": "rstuéügh"}

@@ -2,8 +2,8 @@
 
 Counts of hashed three-byte grams give each language a likelihood for every
 word. Per document, expectation-maximisation estimates the shares of languages
-that explain its words best. Languages join the set one by one, the largest
-share first, as long as the gain in log-likelihood exceeds a penalty per language.
+that explain its words best. All languages are tried one by one, the largest share
+first, and join the set if the gain in log-likelihood exceeds a penalty per language.
 
 A text that is null or has no letters is ``und`` with score 0. Without any
 training text every document is ``und``. Repeated rows get equal results.
@@ -134,8 +134,6 @@ def language_shares(scores: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -
         tried, reached = mixture(scores, firsts, sizes, wider)
         better = (reached > best + penalty) & (wider.sum(axis=1) > allowed.sum(axis=1))
         allowed[better], shares[better], best[better] = wider[better], tried[better], reached[better]
-        if k and not better.any():
-            break
     return shares
 
 
