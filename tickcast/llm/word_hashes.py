@@ -79,13 +79,19 @@ def prefix_sums(values: np.ndarray) -> np.ndarray:
     return np.append(np.uint64(0), np.cumsum(values * power_table(PLACE, len(values)), dtype=np.uint64))
 
 
-def hash_words(data: np.ndarray, ends: np.ndarray,
-               table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words, each text's end among them, and each word's bytes."""
+def placed_words(data: np.ndarray, ends: np.ndarray,
+                 table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, and the bytes where each starts and stops."""
     values = table[data]
     starts, stops = word_bounds(values != 0, ends)
     sums = prefix_sums(values)
-    hashes = mixed((sums[stops] - sums[starts]) * power_table(UNPLACE, len(data))[starts])
+    return mixed((sums[stops] - sums[starts]) * power_table(UNPLACE, len(data))[starts]), starts, stops
+
+
+def hash_words(data: np.ndarray, ends: np.ndarray,
+               table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, each text's end among them, and each word's bytes."""
+    hashes, starts, stops = placed_words(data, ends, table)
     return hashes, np.searchsorted(starts, ends), stops - starts
 
 
