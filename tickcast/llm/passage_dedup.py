@@ -7,6 +7,10 @@ minimiser; equal windows so meet there. A bucket sorts its windows: of equal one
 the first occurrence, by document and place, stays, and the others are repeats. Every
 word that a repeat covers is removed.
 
+A window can only repeat if its minimiser does. All minimisers are counted first, and
+strings travel only if theirs is marked in a table of bits; marks of others that fall on
+the same bit cost some traffic, not correctness, and the table has at most 32 MB.
+
 Common passages would fill single buckets. Windows whose minimiser is frequent
 therefore travel alone, to the bucket of their own hash, and a task sends a string that
 it has already sent for an earlier place only as a mark that all of it is repeated.
@@ -40,6 +44,8 @@ FREQUENT, FREQUENT_SHARE = 10_000, 1e-6
 REMEMBERED = 1 << 18
 #: Repeats and documents with repeats up to which they are broadcast, at some 8 bytes each.
 BROADCAST_MARKS = 4_000_000
+#: Bits of the table per repeated minimiser, most bits of the table, and bits of a part of it.
+BITS_EACH, MOST_BITS, PART_BITS = 16, 1 << 28, 1 << 20
 LAST = (1 << 63) - 1
 
 PACKED = "bucket bigint, document bigint, version bigint, start bigint, windows bigint, words string"
@@ -69,10 +75,16 @@ class Windows:
         self.hash = hash_runs(words, WINDOW)[self.at] if len(self.at) else words[:0]
         self.words = words
 
-    def minimisers(self) -> np.ndarray:
+    def minimisers(self) -> tuple[np.ndarray, np.ndarray]:
+        """The minimisers of all windows, and hashes that come again within a window or just behind it.
+
+        A string may repeat a window of its own only if its minimiser is one of the latter.
+        """
         if not len(self.at):
-            return self.hash
-        return sliding_minimum(hash_runs(self.words, MINIMISER), WINDOW - MINIMISER + 1)[self.at]
+            return self.hash, self.hash
+        hashes, reach = hash_runs(self.words, MINIMISER), WINDOW - MINIMISER + 1
+        again = [hashes[k:][hashes[k:] == hashes[:-k]] for k in range(1, reach + 1)]
+        return sliding_minimum(hashes, reach)[self.at], np.unique(np.concatenate(again))
 
     def runs(self, changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and last windows of runs that end with their text or at a change."""
@@ -107,22 +119,44 @@ def earlier(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def count_minimisers(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The number of packed strings (no key), and of those of each minimiser that has several."""
+    """How many packed strings each minimiser has, and one more if it comes again in a string."""
     found = [np.empty(0, np.uint64)]
     for _, data, ends in text_bytes(batch["text"]):
         windows = Windows(data, ends)
-        keys = windows.minimisers()
-        found.append(keys[windows.runs(keys[1:] != keys[:-1])[0]])
+        keys, again = windows.minimisers()
+        found += [keys[windows.runs(keys[1:] != keys[:-1])[0]], again]
     keys, counts = np.unique(np.concatenate(found), return_counts=True)
-    several = counts > 1
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([None, *keys[several].astype(np.int64).tolist()], pa.int64()),
-         pa.array(np.append(counts.sum(), counts[several]), pa.int64())], ["minimiser", "strings"])
+    yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], ["minimiser", "strings"])
+
+
+def bit_table(minimisers: DataFrame) -> np.ndarray:
+    """A power of two of bits, eight a byte, with those set that the minimisers fall on."""
+    bits = PART_BITS
+    while bits < min(MOST_BITS, BITS_EACH * minimisers.count()):
+        bits *= 2
+
+    def part(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        marked = np.zeros(PART_BITS, bool)
+        marked[rows["bit"].to_numpy() % PART_BITS] = True
+        return pa.table({"part": [key[0].as_py()], "bits": [np.packbits(marked, bitorder="little").tobytes()]})
+
+    places = minimisers.select(F.pmod("minimiser", F.lit(bits)).alias("bit")).distinct()
+    parts = places.groupBy(F.floor(F.col("bit") / PART_BITS)).applyInArrow(part, "part bigint, bits binary")
+    table = np.zeros((bits // PART_BITS, PART_BITS // 8), np.uint8)
+    for row in parts.collect():
+        table[row.part] = np.frombuffer(row.bits, np.uint8)
+    return table.ravel()
+
+
+def marked(table: np.ndarray, minimisers: np.ndarray) -> np.ndarray:
+    """Whether the minimisers' bits are set."""
+    bit = (minimisers % np.uint64(8 * len(table))).astype(np.int64)
+    return (table[bit >> 3] >> (bit & 7)) & 1 > 0
 
 
-def packed_strings(buckets: int, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
-                                                                   Iterator[pa.RecordBatch]]:
-    """A function that packs the windows of documents and tells each string's bucket."""
+def packed_strings(buckets: int, repeated: np.ndarray, frequent: np.ndarray) -> Callable[
+        [Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that packs windows with repeated minimisers and tells each string's bucket."""
     names = [field.split()[0] for field in PACKED.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,17 +165,20 @@ def packed_strings(buckets: int, frequent: np.ndarray) -> Callable[[Iterator[pa.
             documents = np.stack([batch[c].to_numpy() for c in ("document", "version")])
             for row, data, ends in text_bytes(batch["text"]):
                 windows = Windows(data, ends)
-                keys = windows.minimisers()
+                keys, _ = windows.minimisers()
+                travels = marked(repeated, keys)
                 alone = np.isin(keys, frequent)
                 keys = np.where(alone, windows.hash, keys)
                 firsts, lasts = windows.runs((keys[1:] != keys[:-1]) | alone[1:])
-                if not len(firsts):
+                if not travels.any():
                     continue
                 counts = lasts - firsts + 1
                 within = np.arange(len(keys)) - np.repeat(firsts, counts)
                 content = mixed(windows.hash + within.astype(np.uint64) * np.uint64(PLACE))
+                content = np.add.reduceat(content, firsts)
+                firsts, lasts, counts, content = (a[travels[firsts]] for a in (firsts, lasts, counts, content))
                 places = np.vstack([documents[:, row + windows.text[firsts]], windows.place[firsts]])
-                known = sent.known(np.add.reduceat(content, firsts), places)
+                known = sent.known(content, places)
                 begin = windows.starts[windows.at[firsts]]
                 stop = windows.stops[windows.at[lasts] + WINDOW - 1]
                 text = data.tobytes()
@@ -184,12 +221,12 @@ def repeated_windows(rows: pa.Table) -> pa.Table:
 
 def find_repeats(texts: DataFrame) -> DataFrame:
     """Runs of windows that also start earlier, for texts with ``document`` and ``version``."""
-    counts = materialize(map_batches(texts.select("text"), count_minimisers, "minimiser bigint, strings bigint")
-                         .groupBy("minimiser").agg(F.sum("strings").alias("strings")))
-    total = counts.where("minimiser IS NULL").agg(F.max("strings")).first()[0] or 0
-    frequent = counts.where(F.col("minimiser").isNotNull() & (
-        F.col("strings") >= max(FREQUENT, total * FREQUENT_SHARE))).select("minimiser").toPandas()
-    pack = packed_strings(1 + total // BUCKET_STRINGS, frequent["minimiser"].to_numpy(np.int64).astype(np.uint64))
+    counts = map_batches(texts.select("text"), count_minimisers, "minimiser bigint, strings bigint")
+    repeated = materialize(counts.groupBy("minimiser").agg(F.sum("strings").alias("strings")).where("strings > 1"))
+    total = repeated.agg(F.sum("strings")).first()[0] or 0
+    frequent = repeated.where(F.col("strings") >= max(FREQUENT, total * FREQUENT_SHARE)).select("minimiser").toPandas()
+    pack = packed_strings(1 + total // BUCKET_STRINGS, bit_table(repeated),
+                          frequent["minimiser"].to_numpy(np.int64).astype(np.uint64))
     return texts.mapInArrow(pack, PACKED).groupBy("bucket").applyInArrow(repeated_windows, REPEATS)
 
 
