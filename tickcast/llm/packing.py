@@ -19,7 +19,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +30,18 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tickcast.llm.common import load, prepare_workers
+from tickcast.llm.word_hashes import hash_strings
 from tickcast.session import materialize
 
 SEQUENCE_LENGTH = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Characters tokenised at once; a longer text goes alone.
-CHUNK_CHARS = 4 << 20
+CHUNK_CHARS = 1 << 20
 #: Words given to the tokenizer at once; its results take much memory.
-ENCODED_WORDS = 20_000
-#: Distinct words whose ids a worker keeps.
-REMEMBERED_WORDS = 1_000_000
+ENCODED_WORDS = 5_000
+#: Memory for the ids of words that a worker keeps.
+REMEMBERED_BYTES = 48 << 20
 
 PIECES = T.ArrayType(T.StructType([
     T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
@@ -59,7 +60,7 @@ def stem_and_mark(word: str) -> tuple[str, str]:
 
 
 class WordIds:
-    """Ids of words, remembered while the worker lives or until the memory is full."""
+    """Ids of words, found by the words' hashes until the memory for them is full."""
 
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -67,37 +68,53 @@ class WordIds:
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.ids = np.empty(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+        """Sorted hashes with each word's place in ``ends``; its ids lie between that end and the next."""
+        self.hashes, self.places = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def look_up(self, words: list[str]) -> np.ndarray:
-        """Each word's place in ``ends``; its ids lie between that end and the next."""
-        if len(self.places) > REMEMBERED_WORDS:
+    def look_up(self, words: pa.Array) -> np.ndarray:
+        """The places of the words."""
+        if self.hashes.nbytes + self.places.nbytes + self.ids.nbytes + self.ends.nbytes > REMEMBERED_BYTES:
             self.forget()
-        new = [word for word in words if word not in self.places]
-        cut = [(word, *parts) for word in new if (parts := stem_and_mark(word)) != (word, "")]
-        whole = set(new).difference(word for word, _, _ in cut)
-        whole.update(part for _, *parts in cut for part in parts)
-        whole = [part for part in whole if part not in self.places]
+        hashes = hash_strings(words)
+        new = ~self.known(hashes)
+        if new.any():
+            self.learn(words.filter(pa.array(new)).to_pylist(), hashes[new])
+        return self.find(hashes)
+
+    def learn(self, words: list[str], hashes: np.ndarray) -> None:
+        parts = [stem_and_mark(word) for word in words]
+        cut = np.array([part != (word, "") for part, word in zip(parts, words)])
+        whole = pa.array({part for pair in parts for part in pair}, pa.string())
+        whole = whole.filter(pa.array(~self.known(hash_strings(whole))))
         for k in range(0, len(whole), ENCODED_WORDS):
             part = whole[k:k + ENCODED_WORDS]
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)]
             sizes = np.fromiter(map(len, encoded), np.int64, len(part))
-            self.add(part, np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum()),
+            self.add(hash_strings(part), np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum()),
                      np.cumsum(sizes))
-        if cut:
-            ids, ends = self.gather(self.find([part for _, *parts in cut for part in parts]))
-            self.add([word for word, _, _ in cut], ids, ends[2::2])
-        return self.find(words)
-
-    def add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
-        self.places.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
+        fresh = cut & ~self.known(hashes)
+        if fresh.any():
+            pairs = chain.from_iterable(compress(parts, fresh.tolist()))
+            ids, ends = self.gather(self.find(hash_strings(pa.array(pairs, pa.string()))))
+            self.add(hashes[fresh], ids, ends[2::2])
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        places = np.arange(len(self.ends) - 1, len(self.ends) - 1 + len(hashes), dtype=np.int32)
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.places = np.insert(self.places, at, places[order])
         self.ids = np.append(self.ids, ids)
         self.ends = np.append(self.ends, self.ends[-1] + ends)
 
-    def find(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+    def known(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool)
+        return self.hashes[np.searchsorted(self.hashes, hashes) % len(self.hashes)] == hashes
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        return self.places[np.searchsorted(self.hashes, hashes)]
 
     def gather(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids at the places in a row, and where each place's ids begin and end."""
@@ -117,7 +134,7 @@ def token_ids(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]
     known = word_ids(definition)
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
-    places = known.look_up(coded.dictionary.to_pylist())
+    places = known.look_up(coded.dictionary)
     ids, ends = known.gather(places[coded.indices.to_numpy()])
     return ids, ends[np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))]
 

@@ -95,6 +95,15 @@ def hash_words(data: np.ndarray, ends: np.ndarray,
     return hashes, np.searchsorted(starts, ends), stops - starts
 
 
+def hash_strings(texts: pa.Array) -> np.ndarray:
+    """A hash of each whole text; the texts must not be null."""
+    hashes = [np.empty(0, np.uint64)]
+    for _, data, ends in text_bytes(texts):
+        sums, starts = prefix_sums(BYTE_VALUES[data]), np.append(0, ends[:-1])
+        hashes.append(mixed((sums[ends] - sums[starts]) * power_table(UNPLACE, len(data) + 1)[starts]))
+    return np.concatenate(hashes)
+
+
 def hash_runs(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of every ``size`` consecutive words; of all words if there are fewer."""
     if not len(words):
