@@ -16,6 +16,8 @@ from tickcast.session import materialize
 FEW = 16
 #: Members of a block; two blocks are compared in one task.
 BLOCK_MEMBERS = 500
+#: Members of small groups that are compared in one task.
+TASK_MEMBERS = 5_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -59,7 +61,8 @@ def _linked_to_smallest(edges: DataFrame, tasks: int) -> DataFrame:
 
 def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
                           items: Callable[[DataFrame], DataFrame],
-                          alike: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
+                          alike: Callable[[pa.Array, pa.Array], np.ndarray],
+                          hints: tuple[Callable, Callable] | None = None) -> DataFrame:
     """Components of similar items from groups in which similar items tend to meet.
 
     ``members`` has ``(band, id)``; ``verify`` keeps the similar ones of pairs
@@ -67,8 +70,9 @@ def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], Data
     shares the most groups, so a group of n copies costs n comparisons. As long as
     a round finds links, groups that still span several components choose another
     leader. Members of different components that are left in a group are then all
-    compared: few of them as pairs, many in blocks, for which ``items`` gives
-    ``(id, item)`` of ids and ``alike`` the matrix of similar items of two blocks.
+    compared in blocks, for which ``items`` gives ``(id, item)`` of ids and ``alike``
+    the matrix of similar items of two blocks. Where only few are left, ``hints``, two
+    such functions for smaller items, may first tell the pairs worth verifying.
     Returns ``(id, component_id)`` for items with links.
     """
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
@@ -94,15 +98,11 @@ def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], Data
         links = found if links is None else links.unionByName(found)
         groups = _spread_groups(met, connected_components(links), tasks)
     left = _never_compared(met, tasks)
-    few = left.where(F.col("others") <= FEW)
-    pairs = few.join(few.where("other").select("band", F.col("id").alias("with"),
-                                               F.col("component_id").alias("with_component")), "band")
-    pairs = pairs.where("component_id <> with_component").select(
-        F.least("id", "with").alias("a"), F.greatest("id", "with").alias("b")).distinct()
-    many = left.where(F.col("others") > FEW)
-    for rest in (pairs, many):
+    few, many = left.where(F.col("others") <= FEW), left.where(F.col("others") > FEW)
+    for rest in (few, many):
         if not rest.isEmpty():
-            found = materialize(verify(pairs) if rest is pairs else _block_links(many, items, alike))
+            found = materialize(verify(_likely_pairs(few, *(hints or (items, alike)))) if rest is few
+                                else _block_links(many, items, alike))
             links = found if links is None else links.unionByName(found)
     if links is None:
         return groups.select("id", "component_id").limit(0)
@@ -134,9 +134,8 @@ def _never_compared(groups: DataFrame, tasks: int) -> DataFrame:
         (F.col("size") - F.col("largest.size")).alias("others"), F.col("largest.size").alias("main")))
 
 
-def _block_links(members: DataFrame, items: Callable[[DataFrame], DataFrame],
-                 alike: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
-    """Links ``(a, b)`` that join what similar members of different components join.
+def _dealt_blocks(members: DataFrame, items: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The members with their items, once for each pair of blocks ``low, high`` that theirs belongs to.
 
     Members outside the largest component are dealt into the first blocks of their
     group, and these are compared with each other and with all further blocks.
@@ -150,19 +149,52 @@ def _block_links(members: DataFrame, items: Callable[[DataFrame], DataFrame],
                   F.lit(0), first - 1 + F.when(F.col("other"), further).otherwise(0))))
               .select("band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
                       "block", "id", "component_id"))
-    placed = placed.join(items(members.select("id").distinct()), "id")
+    return placed.join(items(members.select("id").distinct()), "id")
+
+
+def _compared(rows: pa.Table, alike: Callable[[pa.Array, pa.Array], np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Which members of two blocks are alike and of different components, and the blocks' ids."""
+    left, right = (rows.filter(pa.array(rows["block"].to_numpy() == rows[side][0].as_py()))
+                   for side in ("low", "high"))
+    if not len(left) or not len(right):
+        return np.zeros((0, 0), bool), np.empty(0, np.int64), np.empty(0, np.int64)
+    apart = left["component_id"].to_numpy()[:, None] != right["component_id"].to_numpy()
+    linked = apart & alike(left["item"].combine_chunks(), right["item"].combine_chunks())
+    return linked, left["id"].to_numpy(), right["id"].to_numpy()
+
+
+def _likely_pairs(members: DataFrame, items: Callable[[DataFrame], DataFrame],
+                  alike: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
+    """Pairs ``(a, b)`` of alike members; many small groups share a task."""
+    placed = _dealt_blocks(members, items)
+    buckets = F.lit(1 + members.count() // TASK_MEMBERS)
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in ("band", "low", "high")])
+        keys = np.stack([rows[c].to_numpy() for c in ("band", "low", "high")])
+        starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+        pairs = [np.empty((0, 2), np.int64)]
+        for start, stop in zip(starts, np.append(starts[1:], len(rows))):
+            linked, left, right = _compared(rows.slice(start, stop - start), alike)
+            a, b = np.nonzero(linked)
+            pairs.append(np.stack([left[a], right[b]], axis=1))
+        pairs = np.concatenate(pairs)
+        return pa.table({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
+
+    return placed.groupBy(F.pmod(F.xxhash64("band", "low", "high"), buckets)).applyInArrow(
+        compare, "a bigint, b bigint").distinct()
+
+
+def _block_links(members: DataFrame, items: Callable[[DataFrame], DataFrame],
+                 alike: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
+    """Links ``(a, b)`` that join what similar members of different components join."""
 
     def compare(rows: pa.Table) -> pa.Table:
-        left, right = (rows.filter(pa.array(rows["block"].to_numpy() == rows[side][0].as_py()))
-                       for side in ("low", "high"))
-        links = np.empty((0, 2), np.int64)
-        if len(left) and len(right):
-            apart = left["component_id"].to_numpy()[:, None] != right["component_id"].to_numpy()
-            linked = apart & alike(left["item"].combine_chunks(), right["item"].combine_chunks())
-            links = joining_links(linked, left["id"].to_numpy(), right["id"].to_numpy())
+        links = joining_links(*_compared(rows, alike))
         return pa.table({"a": links.min(axis=1), "b": links.max(axis=1)})
 
-    return placed.groupBy("band", "low", "high").applyInArrow(compare, "a bigint, b bigint").distinct()
+    return _dealt_blocks(members, items).groupBy("band", "low", "high").applyInArrow(
+        compare, "a bigint, b bigint").distinct()
 
 
 def joining_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -80,6 +80,25 @@ def estimated_similarity(left: np.ndarray, right: np.ndarray, sizes: np.ndarray)
     return ((left == right).mean(axis=1) - chance) / (1 - chance)
 
 
+def may_reach(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Which pairs of rows of registers do not rule out the similarity."""
+    error = np.sqrt(similarity * (1 - similarity) / np.minimum(sizes.min(axis=0), BUCKETS))
+    return estimated_similarity(left, right, sizes) >= similarity - ESTIMATE_MARGIN * error
+
+
+def likely_sets(left: pa.Array, right: pa.Array, similarity: float) -> np.ndarray:
+    """Which sketches of ``left`` (rows) and ``right`` (columns) do not rule out the similarity."""
+    sides = [stacked_registers(side.field("sketch")) for side in (left, right)]
+    sizes = [side.field("n_shingles").to_numpy().astype(float) for side in (left, right)]
+    return np.array([may_reach(np.broadcast_to(one, sides[1].shape), sides[1],
+                               np.stack([np.full(len(right), size), sizes[1]]), similarity)
+                     for one, size in zip(sides[0], sizes[0])])
+
+
+def stacked_registers(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), "<u2").reshape(-1, BUCKETS)
+
+
 def sketch_documents(documents: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, set_key, sketch)``; key and sketch are null for empty sets."""
 
@@ -162,11 +181,8 @@ def verified_links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame,
     def likely(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             return
-        left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u2").reshape(-1, BUCKETS)
-                       for c in ("sketch_a", "sketch_b"))
         sizes = np.stack([batch["n_a"].to_numpy(), batch["n_b"].to_numpy()]).astype(float)
-        error = np.sqrt(similarity * (1 - similarity) / np.minimum(sizes.min(axis=0), BUCKETS))
-        keep = estimated_similarity(left, right, sizes) >= similarity - ESTIMATE_MARGIN * error
+        keep = may_reach(*[stacked_registers(batch[c]) for c in ("sketch_a", "sketch_b")], sizes, similarity)
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     def similar(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -208,7 +224,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     components = components_by_leaders(
         bands(distinct, similarity), lambda pairs: verified_links(pairs, distinct, documents, similarity),
         lambda ids: full_sets(ids, documents).dropDuplicates(["id"]).withColumnRenamed("set", "item"),
-        lambda left, right: similar_sets(left, right, similarity))
+        lambda left, right: similar_sets(left, right, similarity),
+        (lambda ids: distinct.join(ids, "id").select("id", F.struct("sketch", "n_shingles").alias("item")),
+         lambda left, right: likely_sets(left, right, similarity)))
     classes = (distinct.join(components, "id", "left")
                .select("set_key", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
     named = sketches.drop("sketch").join(classes, ["set_key", "n_shingles"], "left")
