@@ -14,8 +14,10 @@ from tests.helpers import ticks
 from tickcast.models import forest as rf
 from tickcast.models import lstm
 from tickcast.operators import modeling
-from tickcast.operators.scoring import score_ticks
 from tickcast.plans import models as model_jobs
+from tickcast.plans.model_store import (ModelStore, load_artifacts, save_forests, save_linear_models,
+                                        save_sequence_models)
+from tickcast.sources.tables import read_table
 
 
 def test_tree_fits_training_rows_exactly():
@@ -118,14 +120,13 @@ def test_forest_job_gates_fits_and_scores(spark, scratch):
         train_mean = modeling.usable_rows(t).filter(
             f"split = 'train' and symbol = '{s}'").agg(F.avg("target")).first()[0]
         assert status[s].test_mse < np.mean((y - train_mean) ** 2)
-    reg = model_jobs.save_forest_models(spark, result, os.path.join(scratch, "registry"),
-                                        os.path.join(scratch, "trees"),
-                                        os.path.join(scratch, "runs"))
-    registry = spark.read.parquet(os.path.join(scratch, "registry"))
-    assert registry.count() == 2 and reg.count() == 2
-    trees = model_jobs.load_forest_trees(spark, os.path.join(scratch, "trees"))
-    runs = spark.read.parquet(os.path.join(scratch, "runs"))
-    scored = score_ticks(t, registry, runs, trees)
+    store = ModelStore(spark, os.path.join(scratch, "models"))
+    saved = save_forests(store, "first", result)
+    assert sorted((r.symbol, r.version) for r in saved.collect()) == [("AAA", 1), ("BBB", 1)]
+    assert all(os.path.isdir(r.artifact_path) for r in saved.collect())
+    save_forests(store, "first", result)
+    assert store.registry().count() == store.runs().count() == 2
+    scored = model_jobs.score_with_store(spark, t, store)
     assert scored.count() == 240
     row = scored.filter("symbol = 'AAA'").orderBy("seq").first()
     assert row.predicted_price == pytest.approx(row.current_price, abs=1.5)
@@ -148,16 +149,10 @@ def test_very_large_symbols_use_the_distributed_learner(spark, scratch):
     assert all(s.status == "success" for s in status.values())
     assert result["predictions"].count() == 2 * 30
     assert all(s.test_mse < 5.0 for s in status.values())
-    model_jobs.save_forest_models(spark, result, os.path.join(scratch, "registry"),
-                                  os.path.join(scratch, "trees"), os.path.join(scratch, "runs"))
-    registry = spark.read.parquet(os.path.join(scratch, "registry"))
-    loaded = distributed_forests(registry)
-    assert len(loaded) == 2
-    scored = score_ticks(t, registry, spark.read.parquet(os.path.join(scratch, "runs")),
-                         spark.createDataFrame([], "model_id bigint, tree int, feature array<int>, "
-                                                   "threshold array<double>, left array<int>, "
-                                                   "right array<int>, value array<double>"),
-                         loaded)
+    store = ModelStore(spark, os.path.join(scratch, "models"))
+    save_forests(store, "first", result)
+    assert len(distributed_forests(store.registry())) == 2
+    scored = model_jobs.score_with_store(spark, t, store)
     assert scored.count() == 300
     row = scored.filter("symbol = 'AAA'").orderBy("seq").first()
     assert row.predicted_price == pytest.approx(row.current_price, abs=2.0)
@@ -165,7 +160,7 @@ def test_very_large_symbols_use_the_distributed_learner(spark, scratch):
 
 def test_sequence_models_fit_save_and_predict_again(spark, tables_root, scratch):
     from tickcast.operators import sequence_models as sm
-    from tickcast.plans import sequences, stores
+    from tickcast.plans import sequences
 
     folder = os.path.join(tables_root, "sf0.001")
     bars = sequences.bar_history(spark, folder)
@@ -173,15 +168,12 @@ def test_sequence_models_fit_save_and_predict_again(spark, tables_root, scratch)
     status = {r.symbol: r for r in result["status"].collect()}
     fitted = [s for s, r in status.items() if r.status == "success"]
     assert fitted and all(1 <= status[s].epochs <= 100 for s in fitted)
-    reg = stores.save_sequence_models(result, None, os.path.join(scratch, "registry"),
-                                      os.path.join(scratch, "weights"),
-                                      os.path.join(scratch, "runs"))
-    assert reg.count() == len(fitted)
-    runs = spark.read.parquet(os.path.join(scratch, "runs")).collect()
+    store = ModelStore(spark, os.path.join(scratch, "models"))
+    saved = save_sequence_models(store, "first", result)
+    assert saved.count() == len(fitted)
+    runs = store.runs().collect()
     assert {r.sequence_length for r in runs} == {5} and runs[0].features.count(",") == 11
-    weights = spark.read.parquet(os.path.join(scratch, "weights"))
-    models = (spark.read.parquet(os.path.join(scratch, "registry"))
-              .join(weights.select("model_id", "weights"), "model_id"))
+    models = saved.join(load_artifacts(spark, saved), "model_id")
     again = sequences.sequence_forecasts(bars, models).toPandas()
     first = result["predictions"].toPandas()
     merged = first.merge(again, on=["symbol", "bar_date"], suffixes=("", "_again"))
@@ -189,21 +181,111 @@ def test_sequence_models_fit_save_and_predict_again(spark, tables_root, scratch)
     assert np.allclose(merged["predicted"], merged["predicted_again"])
 
 
-def test_sequence_model_update_saves_a_new_version(spark, tables_root, scratch):
-    from tickcast.operators import sequence_models as sm
-    from tickcast.plans import sequences, stores
-
-    bars = sequences.bar_history(spark, os.path.join(tables_root, "sf0.001"))
-    first = sm.train_sequence_models(bars, None, force=True)
-    paths = [os.path.join(scratch, n) for n in ("registry", "weights", "runs")]
-    stores.save_sequence_models(first, None, *paths)
-    registry = spark.read.parquet(paths[0])
-    weights = spark.read.parquet(paths[1])
-    stored = (sequences.newest_saved_sequence_models(registry, weights)
-              .withColumn("saved_at", F.lit("2026-09-01 00:00:00").cast("timestamp_ntz")))
-    update = sm.update_sequence_models(bars, stored)
-    updated = update["status"].filter("status = 'updated'").count()
-    assert updated >= 1
-    stores.save_sequence_models(update, registry, *paths)
-    versions = spark.read.parquet(paths[0]).groupBy("symbol").agg(F.max("version").alias("v"))
-    assert versions.filter("v = 2").count() == updated
+def test_training_and_update_jobs_save_versions_once(spark, tables_root, scratch):
+    """Each job's models are in its store; a job that runs again under its name adds none."""
+    folder = os.path.join(tables_root, "sf0.001")
+    before = {(r.symbol, r.model_type): r.version for r in read_table(spark, folder, "model_registry")
+              .groupBy("symbol", "model_type").agg(F.max("version").alias("version")).collect()}
+    root = os.path.join(scratch, "models")
+    store = ModelStore(spark, root)
+    status = model_jobs.model_update(spark, folder, root)
+    updated = {r.symbol for r in status.where("status = 'updated'").collect()}
+    assert updated and {r.symbol: r.version for r in store.registry().collect()} == {
+        s: before[s, "lstm"] + 1 for s in updated}
+    for _ in range(2):
+        linear = model_jobs.linear_price_model(spark, folder, root)
+    saved = store.registry().where("model_type = 'linear'")
+    fitted = {r.symbol: r.coefficients for r in linear.where("status = 'success'").collect()}
+    loaded = saved.select("symbol", "model_id").join(load_artifacts(spark, saved), "model_id").collect()
+    assert {r.symbol: r.coefficients for r in loaded} == fitted and len(loaded) == len(fitted)
+
+
+def test_broken_off_save_is_replaced(spark, scratch):
+    store = ModelStore(spark, os.path.join(scratch, "models"))
+    models = spark.createDataFrame([("A", "success", 40, 1.0, [1.0] * 5)],
+                                   "symbol string, status string, samples long, intercept double, "
+                                   "coefficients array<double>")
+    models.write.parquet(os.path.join(store.root, "artifacts", "save=linear-x", "model_id=7"))
+    saved = save_linear_models(store, "x", models)
+    assert load_artifacts(spark, saved).select("model_id").collect() == saved.select("model_id").collect()
+    assert not os.path.exists(os.path.join(store.root, "artifacts", "save=linear-x", "model_id=7"))
+
+
+def plain_forest_price(trees, names, mean, std, tick) -> float:
+    """The mean of all trees' leaves, walked node by node in 64-bit precision."""
+    x = {n: (tick[n] - m) / (s or 1.0) for n, m, s in zip(names, mean, std)}
+    leaves = []
+    for nodes in trees:
+        at, by_id = 1, {n.node: n for n in nodes}
+        while by_id[at].input is not None:
+            at = 2 * at + (x[by_id[at].input] > by_id[at].threshold)
+        leaves.append(by_id[at].value)
+    return sum(leaves) / len(leaves)
+
+
+def test_ticks_are_scored_by_the_saved_trees(spark, tables_root, scratch):
+    folder = os.path.join(tables_root, "sf0.001")
+    scored = model_jobs.score_quotes(spark, folder, os.path.join(scratch, "log")).toPandas()
+    assert scored["seq"].is_unique and len(scored) == spark.read.parquet(os.path.join(scratch, "log")).count()
+    models = {r.model_id: r for r in read_table(spark, folder, "model_registry").collect()}
+    sample = scored.sort_values("seq").iloc[::max(1, len(scored) // 25)]
+    ids = [int(i) for i in sample["model_id"].unique()]
+    trees = {}
+    for r in read_table(spark, folder, "forest_trees").where(F.col("model_id").isin(ids)).collect():
+        trees.setdefault(r.model_id, []).append(r.nodes)
+    values = {r.tick_id: r for r in read_table(spark, folder, "quote_ticks").where(
+        F.col("tick_id").isin([int(i) for i in sample["seq"]])).collect()}
+    for row in sample.itertuples():
+        m = models[row.model_id]
+        want = plain_forest_price(trees[row.model_id], m.feature_names, m.scaler_mean, m.scaler_std, values[row.seq])
+        assert row.predicted_price == pytest.approx(want, rel=1e-9)
+
+
+def test_next_close_follows_the_saved_weights(spark, tables_root, scratch):
+    """Forecasts equal the layers written out, for the last five bars of each symbol."""
+    from tickcast.plans.bars import bar_feature_table
+
+    folder = os.path.join(tables_root, "sf0.001")
+    found = model_jobs.next_close_forecasts(spark, folder, os.path.join(scratch, "log")).collect()
+    models = {r.model_id: r for r in read_table(spark, folder, "model_registry").collect()}
+    weights = {r.model_id: r for r in read_table(spark, folder, "lstm_weights").collect()}
+    bars = bar_feature_table(spark, folder).toPandas().sort_values("bar_date")
+    assert found
+    for row in found:
+        m, w, last = models[row.model_id], weights[row.model_id], bars[bars["symbol"] == row.symbol].tail(5)
+        std = np.array([s or 1.0 for s in m.scaler_std])
+        steps = (last[m.feature_names].to_numpy(float) - np.array(m.scaler_mean)) / std
+        for layer in ("1", "2"):
+            kernel, recurrent = (np.array(w[f"{k}_{layer}"]).reshape(-1, 200) for k in ("kernel", "recurrent"))
+            h, c, outputs = np.zeros(50), np.zeros(50), []
+            for x in steps:
+                i, f, g, o = np.split(x @ kernel + h @ recurrent + np.array(w[f"bias_{layer}"]), 4)
+                c = c / (1 + np.exp(-f)) + np.tanh(g) / (1 + np.exp(-i))
+                h = np.tanh(c) / (1 + np.exp(-o))
+                outputs.append(h)
+            steps = np.array(outputs)
+        dense = np.maximum(0, steps[-1] @ np.array(w.dense_kernel).reshape(50, 20) + np.array(w.dense_bias))
+        assert row.predicted_price == pytest.approx(dense @ np.array(w.output_kernel) + w.output_bias, rel=1e-9)
+        assert row.last_date == last["bar_date"].iloc[-1] < row.forecast_date and row.forecast_date.weekday() < 5
+
+
+def test_store_audit_names_the_first_problem(spark):
+    """Made-up versions: one of each problem, a serving forest and an older one."""
+    from tickcast.operators.registry import store_audit
+
+    def version(model_id, number, kind="forest", symbol="A", mean=(0.0,)):
+        return (model_id, symbol, kind, number, dt.datetime(2026, 1, number), ["open"], list(mean), [1.0], None, None)
+
+    registry = spark.createDataFrame(
+        [version(1, 1), version(2, 2), version(3, 1, symbol="B"), version(4, 1, "lstm"),
+         version(5, 1, "lstm", "B", ()), version(6, 1, symbol="C")],
+        "model_id long, symbol string, model_type string, version long, saved_at timestamp_ntz, "
+        "feature_names array<string>, scaler_mean array<double>, scaler_std array<double>, "
+        "coefficients array<double>, intercept double")
+    trees = spark.range(100).selectExpr("explode(array(1L, 2L)) AS model_id").unionByName(
+        spark.range(99).selectExpr("3L AS model_id"))
+    weights = spark.createDataFrame([(5,), (9,)], "model_id long")
+    found = {r.model_id: (r.problem, r.newest, r.serves) for r in store_audit(registry, trees, weights).collect()}
+    assert found == {1: (None, False, False), 2: (None, True, True), 3: ("incomplete_forest", True, False),
+                     4: ("missing_artifact", True, False), 5: ("invalid", True, False),
+                     6: ("missing_artifact", True, False), 9: ("unregistered", False, False)}

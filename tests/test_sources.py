@@ -171,9 +171,11 @@ def test_store_writers(spark, tables_root, scratch):
                             os.path.join(scratch, "topic"))
     assert spark.read.parquet(os.path.join(scratch, "topic")).columns == ["key", "value"]
     lin = modeling.linear_models(read_table(spark, folder, "quote_ticks"))
-    reg = stores.save_linear_models(lin, None, os.path.join(scratch, "registry"))
     from tickcast.operators.registry import latest_models
-    saved = latest_models(spark.read.parquet(os.path.join(scratch, "registry"))).collect()
+    from tickcast.plans.model_store import ModelStore, save_linear_models
+    store = ModelStore(spark, os.path.join(scratch, "models"))
+    reg = save_linear_models(store, "first", lin)
+    saved = latest_models(store.registry()).collect()
     assert len(saved) == reg.count() == lin.filter("status = 'success'").count()
     assert all(r.valid and r.model_type == "linear" for r in saved)
     stats = bars.scaler_statistics(spark, folder)

@@ -172,16 +172,14 @@ def test_stream_scoring_writes_each_tick_once(spark, scratch):
     from tests.test_models import learnable_ticks
     from tickcast.operators import modeling
     from tickcast.operators.scoring import SCORE_COLUMNS, score_ticks
-    from tickcast.plans import models as model_jobs
+    from tickcast.plans.model_store import ModelStore, load_artifacts, save_forests
     from tickcast.streaming import scoring
 
     t = learnable_ticks(spark, n=80)
     result = modeling.train_forests(t, n_trees=6, trees_per_task=3)
-    model_jobs.save_forest_models(spark, result, os.path.join(scratch, "registry"),
-                                  os.path.join(scratch, "trees"), os.path.join(scratch, "runs"))
-    registry = spark.read.parquet(os.path.join(scratch, "registry"))
-    runs = spark.read.parquet(os.path.join(scratch, "runs"))
-    trees = model_jobs.load_forest_trees(spark, os.path.join(scratch, "trees"))
+    store = ModelStore(spark, os.path.join(scratch, "models"))
+    registry = save_forests(store, "first", result)
+    runs, trees = store.runs(), load_artifacts(spark, registry)
     pdf = t.toPandas().sort_values(["received_at", "tick_id"]).reset_index(drop=True)
     resent = pd.concat([pdf, pdf.iloc[[3, 40, 100]]], ignore_index=True)
     src = os.path.join(scratch, "src")

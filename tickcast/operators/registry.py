@@ -53,6 +53,30 @@ def usable_models(registry: DataFrame, model_type: str) -> DataFrame:
             .filter((F.col("model_type") == model_type) & F.col("valid")))
 
 
+#: Trees of a whole forest.
+FOREST_TREES = 100
+
+
+def store_audit(registry: DataFrame, trees: DataFrame, weights: DataFrame) -> DataFrame:
+    """What keeps each saved model version from serving, if anything.
+
+    Versions are looked up among the stored trees and weights, whose ids may also
+    belong to no registered version.
+    """
+    artifacts = (trees.groupBy("model_id").agg(F.count("*").alias("_trees"))
+                 .join(weights.select("model_id", F.lit(True).alias("_weights")).distinct(), "model_id", "full"))
+    newest = latest_models(registry).select("model_id", F.lit(True).alias("_newest"))
+    rows = (registry.withColumn("_valid", model_is_valid()).withColumn("_known", F.lit(True))
+            .join(newest, "model_id", "left").join(artifacts, "model_id", "full"))
+    forest, sequence = F.col("model_type") == "forest", F.col("model_type") == "lstm"
+    problem = (F.when(F.col("_known").isNull(), "unregistered").when(~F.col("_valid"), "invalid")
+               .when((forest & F.col("_trees").isNull()) | (sequence & F.col("_weights").isNull()), "missing_artifact")
+               .when(forest & (F.col("_trees") < FOREST_TREES), "incomplete_forest"))
+    return rows.select("model_id", "symbol", "model_type", "version", problem.alias("problem"),
+                       F.coalesce("_newest", F.lit(False)).alias("newest")).withColumn(
+        "serves", F.col("newest") & F.col("problem").isNull())
+
+
 #: Every column of the metrics log with its type; a log written by one trainer
 #: only may lack the other layout's columns.
 RUN_LOG_TYPES = {"run_id": "bigint", "symbol": "string", "logged_at": "timestamp_ntz",

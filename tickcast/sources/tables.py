@@ -33,6 +33,9 @@ TABLE_COLUMNS = {
     "forecasts": ["forecast_id", "symbol", "tick_id", "ts", "model_id",
                   "model_type", "predicted_price", "confidence", "made_at"],
     "forest_trees": ["tree_id", "model_id", "nodes"],
+    "lstm_weights": ["model_id", "kernel_1", "recurrent_1", "bias_1", "kernel_2",
+                     "recurrent_2", "bias_2", "dense_kernel", "dense_bias",
+                     "output_kernel", "output_bias"],
 }
 
 #: Default "now" of the dashboard reports.
