@@ -139,23 +139,59 @@ def test_forest_job_gates_fits_and_scores(spark, scratch):
     assert log.agg(F.max("confidence")).first()[0] <= 1.0
 
 
-def test_very_large_symbols_use_the_distributed_learner(spark, scratch):
-    from tickcast.operators.scoring import distributed_forests
-
+def tree_sums(trees, X) -> dict:
+    """Each tree's predictions, added up over the parts it comes in."""
+    found = {}
+    for row in trees.collect():
+        tree = {name: np.array(row[name]) for name in ("feature", "threshold", "left", "right", "value")}
+        key = row.symbol, row.tree
+        found[key] = found.get(key, 0) + rf.predict_tree(tree, X)
+    return found
+
+
+@pytest.mark.parametrize("settings", [{}, {"max_depth": 5, "min_leaf": 4}])
+def test_trees_do_not_depend_on_where_they_grow(spark, settings):
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(400):
+        x = [float(v) for v in (rng.integers(0, 4), rng.normal(), 7.0, rng.integers(0, 50) / 10, rng.normal())]
+        rows.append(("AAA", i, x, x[0] * x[1] + x[3]))
+        rows.append(("FLAT", i, x, 3.0))
+        rows.append(("SAME", i, [1.0] * 5, x[1]))
+    train = spark.createDataFrame(rows, "symbol string, row_no long, x array<double>, target double")
+    X = np.concatenate([np.array([r[2] for r in rows[::3]]), rng.normal(size=(500, 5)) * 3])
+    whole = modeling.fit_forest_trees(train, 3, 2, **settings)
+    parts = modeling.fit_forest_trees(train.repartition(5), 3, 2, rows_per_task=60, **settings)
+    expected, found = tree_sums(whole, X), tree_sums(parts, X)
+    assert len(expected) == 9 and expected.keys() == found.keys()
+    assert whole.count() == 9 and parts.where("symbol = 'AAA'").count() > 6
+    assert all((expected[key] == found[key]).all() for key in expected)
+
+
+def test_a_target_that_is_not_finite_is_an_error_of_its_symbol(spark):
+    rows = [(s, i, [float(i)] * 5, v) for s, v in (("BAD", float("nan")), ("BIG", float("inf")), ("OK", 1.0))
+            for i in range(3)]
+    train = spark.createDataFrame(rows, "symbol string, row_no long, x array<double>, target double")
+    trees = modeling.fit_forest_trees(train, 1, 1).collect()
+    assert {r.symbol: r.error is None for r in trees} == {"BAD": False, "BIG": False, "OK": True}
+
+
+def test_large_forests_are_grown_saved_and_scored_in_parts(spark, scratch):
     t = learnable_ticks(spark, n=150)
-    result = modeling.train_forests(t, n_trees=10, trees_per_task=5, local_fit_max_rows=100)
+    result = modeling.train_forests(t, n_trees=10, trees_per_task=5, rows_per_task=40)
     status = {r.symbol: r for r in result["status"].collect()}
-    assert set(result["distributed_models"]) == {"AAA", "BBB"}
-    assert all(s.status == "success" for s in status.values())
+    assert all(s.status == "success" and s.test_mse < 5.0 for s in status.values())
     assert result["predictions"].count() == 2 * 30
-    assert all(s.test_mse < 5.0 for s in status.values())
     store = ModelStore(spark, os.path.join(scratch, "models"))
     save_forests(store, "first", result)
-    assert len(distributed_forests(store.registry())) == 2
     scored = model_jobs.score_with_store(spark, t, store)
     assert scored.count() == 300
     row = scored.filter("symbol = 'AAA'").orderBy("seq").first()
     assert row.predicted_price == pytest.approx(row.current_price, abs=2.0)
+    rows = spark.createDataFrame([("AAA", i, [i / 10] * 5) for i in range(20)], "symbol string, seq long, x array<double>")
+    once = {r.seq: r.predicted for r in modeling.forest_predict(rows, result["trees"]).collect()}
+    blocks = modeling.forest_predict(rows, result["trees"], rows_per_task=7, nodes_per_task=100).collect()
+    assert len(blocks) == 20 and {r.seq: r.predicted for r in blocks} == pytest.approx(once)
 
 
 def test_sequence_models_fit_save_and_predict_again(spark, tables_root, scratch):
