@@ -8,6 +8,8 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+
 from tests.llm.helpers import documents, sentence, words_of
 from tickcast.llm.components import components_by_leaders, connected_components
 from tickcast.llm.embedding_dedup import lattice_points, similar_vectors
@@ -66,6 +68,16 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicates(table.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    rng = random.Random(9)
+    copied, other, third = (sentence(rng, 40) for _ in range(3))
+    table = documents(spark, {3: copied, 4: third}).unionByName(documents(spark, {5: copied})).unionByName(
+        documents(spark, {5: other})).unionByName(documents(spark, {5: other}))
+    left = drop_near_duplicates(table.withColumn("_key", F.lit("own"))).collect()
+    assert sorted(r.text for r in left) == sorted([copied, other, third])
+    assert {r._key for r in left} == {"own"}
+
+
 def test_estimates_follow_the_similarity():
     rng = np.random.default_rng(7)
     for share in (0.5, 0.85, 1.0):

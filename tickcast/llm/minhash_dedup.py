@@ -236,19 +236,31 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One document of each class, as it is; of repeated rows of an id, one stays.
+    """One document of each class, as it is.
 
-    Documents without an id all stay.
+    Rows that share an id count as documents of their own where their texts differ;
+    of rows with equal id and text, one stays. Documents without an id all stay.
     """
-    ids = materialize(near_duplicates(documents, similarity).where("doc_id IS NOT NULL")
-                      .groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("copies")))
-    dropped = small_or_shuffled(ids.where("NOT kept").select("doc_id"))
-    left = documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
-    repeated = small_or_shuffled(ids.where("kept AND copies > 1").select("doc_id"))
-    if repeated.isEmpty():
-        return left
-    single = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").unionByName(single).select(*documents.columns)
+    longest = max(documents.columns, key=len)
+    key, shared = f"{longest}_key", f"{longest}_shared"
+    repeated = materialize(documents.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"))
+                           .where("n > 1").select("doc_id"))
+    keyed = documents.withColumn(key, F.col("doc_id").cast("long"))
+    if not repeated.isEmpty():
+        hashed = F.xxhash64("text")
+        differing = (documents.join(small_or_shuffled(repeated), "doc_id", "left_semi").groupBy("doc_id")
+                     .agg((F.min(hashed) < F.max(hashed)).alias(shared)).where(F.col(shared)))
+        keyed = keyed.join(small_or_shuffled(differing), "doc_id", "left").withColumn(
+            key, F.when(F.col(shared), F.xxhash64("doc_id", "text")).otherwise(F.col(key)))
+    ids = materialize(near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), similarity)
+                      .where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias(key))
+                      .agg(F.max("kept").alias("kept"), F.count("*").alias("copies")))
+    left = keyed.join(small_or_shuffled(ids.where("NOT kept").select(key)), key, "left_anti")
+    copied = small_or_shuffled(ids.where("kept AND copies > 1").select(key))
+    if copied.isEmpty():
+        return left.select(*documents.columns)
+    single = left.join(copied, key, "left_semi").dropDuplicates([key])
+    return left.join(copied, key, "left_anti").unionByName(single).select(*documents.columns)
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
