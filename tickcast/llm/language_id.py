@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickcast.llm.common import in_fold, load, map_batches, prepare_workers
+from tickcast.llm.common import in_fold, load, map_batches, prepare_workers, small_or_shuffled
 from tickcast.llm.linear_text import NON_LETTERS
 from tickcast.llm.word_hashes import text_bytes, word_bounds
 
@@ -67,7 +67,7 @@ class GramModel:
 def fit_languages(documents: DataFrame, per_language: int = FIT_PER_LANGUAGE) -> GramModel:
     """Count the grams of about ``per_language`` documents of each ``lang``, by hash of id."""
     documents = documents.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
-    sizes = documents.groupBy("lang").count()
+    sizes = small_or_shuffled(documents.groupBy("lang").count())
     steps = 1 << 20
     chosen = documents.join(sizes, "lang").where(
         F.pmod(F.xxhash64("doc_id"), F.lit(steps)) * F.col("count") < per_language * steps)
