@@ -4,10 +4,10 @@ Writing: one record per page with an HTTP block. Of equal payloads of at least
 ``REVISIT_MIN_BYTES`` the smallest page id keeps the payload; the others become
 revisit records that refer to it.
 
-Reading: tasks take every ``WARC/1.`` in a file for a possible record and emit
+Reading: tasks take every ``WARC/1.`` in a file for a possible record and note
 its offset with that of the record that would follow. Starting at the start of
 the file, pointer jumping along these links keeps the reachable records only, so
-a header quoted inside a payload is never read as one.
+a header quoted inside a payload is never read as one. Only these are read and hashed.
 
 A null page counts as empty. Repeated rows of the page that keeps the payload
 are written as responses too. Files hold ``RECORDS_PER_FILE`` records at most; a
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickcast.llm.common import load, map_batches, small_or_shuffled
+from tickcast.llm.common import ARROW_BATCH_BYTES, load, map_batches, small_or_shuffled
 from tickcast.session import new_work_dir
 
 REVISIT_MIN_BYTES = 100
@@ -36,6 +36,8 @@ RECORDS = ("path string, at bigint, next bigint, record_type string, record_id s
            "target_uri string, refers_to string, payload_digest string, payload_bytes bigint, "
            "payload binary")
 MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
+BLANK_LINE = re.compile(rb"\r\n(?=\r\n)")
+LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*(?=\r\n)", re.IGNORECASE)
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
@@ -70,27 +72,20 @@ def write_archives(pages: DataFrame, folder: str) -> None:
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
 
 
-def candidates(path: str, content: bytes) -> Iterator[dict]:
-    """Every possible record of a file with the offset of the one after it."""
-    for magic in MAGIC.finditer(content):
-        at = magic.start()
-        end = content.find(b"\r\n\r\n", at)
-        lines = content[at:end].decode("utf-8", "replace").split("\r\n")[1:] if end > 0 else []
-        fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        if not fields.get("content-length", "").isdecimal():
-            continue
-        start = end + 4
-        stop = start + int(fields["content-length"])
-        if fields.get("content-type", "").startswith("application/http"):
-            start = content.find(b"\r\n\r\n", start, stop) + 4
-        payload = content[start:stop]
-        whole = fields.get("warc-type") != "revisit"
-        yield {"path": path, "at": at, "next": stop + 4, "record_type": fields.get("warc-type"),
-               "record_id": fields.get("warc-record-id"), "target_uri": fields.get("warc-target-uri"),
-               "refers_to": fields.get("warc-refers-to"), "payload": payload,
-               "payload_digest": hashlib.sha256(payload).hexdigest() if whole else
-               fields.get("warc-payload-digest", "").removeprefix("sha256:"),
-               "payload_bytes": len(payload) if whole else int(fields.get("warc-payload-length", 0))}
+def candidates(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every possible record of a file: where it and its block start, and where the next record would.
+
+    The ends of headers and the lengths are looked up among all of the file, each found
+    by one scan, so that quoted headers cost no more than other text.
+    """
+    starts = np.array([m.start() for m in MAGIC.finditer(content)], np.int64)
+    blanks = np.array([m.start() for m in BLANK_LINE.finditer(content)] + [len(content)], np.int64)
+    found = [(m.start(), int(m[1])) for m in LENGTH.finditer(content)] + [(len(content), 0)]
+    at, lengths = np.array(found, np.int64).T
+    header_ends, fields = blanks[np.searchsorted(blanks, starts)], np.searchsorted(at, starts)
+    known = at[fields] < header_ends
+    blocks = header_ends[known] + 4
+    return starts[known], blocks, blocks + lengths[fields[known]] + 4
 
 
 def reachable(starts: np.ndarray, successors: np.ndarray) -> np.ndarray:
@@ -106,9 +101,20 @@ def reachable(starts: np.ndarray, successors: np.ndarray) -> np.ndarray:
     return visited[:end]
 
 
-def _chain(records: pa.Table) -> pa.Table:
-    records = records.sort_by("at")
-    return records.filter(pa.array(reachable(records["at"].to_numpy(), records["next"].to_numpy())))
+def record_at(content: bytes, start: int, block: int, stop: int) -> dict:
+    """The record between two offsets of a file; its ``payload`` is the block without HTTP headers."""
+    lines = content[start:block - 4].decode("utf-8", "replace").split("\r\n")[1:]
+    fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+    if fields.get("content-type", "").startswith("application/http"):
+        block = content.find(b"\r\n\r\n", block, stop) + 4
+    payload = content[block:stop]
+    whole = fields.get("warc-type") != "revisit"
+    return {"at": start, "next": stop + 4, "record_type": fields.get("warc-type"),
+            "record_id": fields.get("warc-record-id"), "target_uri": fields.get("warc-target-uri"),
+            "refers_to": fields.get("warc-refers-to"), "payload": payload,
+            "payload_digest": hashlib.sha256(payload).hexdigest() if whole else
+            fields.get("warc-payload-digest", "").removeprefix("sha256:"),
+            "payload_bytes": len(payload) if whole else int(fields.get("warc-payload-length", 0))}
 
 
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
@@ -117,14 +123,22 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
 
     def emit(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            rows = [r if with_payload else r | {"payload": None}
-                    for r in candidates(path, content.as_py())]
+            content = content.as_py()
+            starts, blocks, successors = candidates(content)
+            rows, size = [], 0
+            for k in np.flatnonzero(reachable(starts, successors)):
+                record = record_at(content, int(starts[k]), int(blocks[k]), int(successors[k]) - 4)
+                rows.append(record | {"path": path} | ({} if with_payload else {"payload": None}))
+                size += record["payload_bytes"] if with_payload else 0
+                if size > ARROW_BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([(f.split()[0], {"string": pa.string(), "bigint": pa.int64(),
                                         "binary": pa.binary()}[f.split()[1]])
                         for f in RECORDS.split(", ")])
-    return map_batches(files, emit, RECORDS).groupBy("path").applyInArrow(_chain, RECORDS)
+    return map_batches(files, emit, RECORDS)
 
 
 def archive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
