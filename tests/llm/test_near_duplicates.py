@@ -145,6 +145,20 @@ def test_vectors_match_all_pairs(spark):
     assert similar_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_that_share_an_id_or_are_huge(spark):
+    """Two unlike vectors named 5 link with their own neighbours only; norms beyond doubles still count."""
+    left, right = [1.0, 0.01, 0.0, 0.0], [0.0, 0.0, 1.0, 0.01]
+    rows = [(5, left), (5, right), (6, [2.0, 0.0, 0.0, 0.0]), (7, [0.0, 0.0, 3.0, 0.0]),
+            (8, [1e200, 1e198, 0.0, 0.0]), (9, [0.0, 0.0, 1e-320, 0.0]), (None, left)]
+    table = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<double>, label int")
+    got = sorted((tuple(r) for r in similar_vectors(table).collect()), key=str)
+    assert got == [(5, 2, 5, True), (5, 2, 5, True), (6, 2, 5, False), (7, 2, 5, False), (8, 2, 5, False),
+                   (9, 2, 5, False), (None, 0, None, True)]
+    apart = table.withColumn("vec_id", F.when(F.col("embedding")[2] > 0, F.col("vec_id") + 10).otherwise(F.col("vec_id")))
+    assert {r.vec_id: r.component_id for r in similar_vectors(apart).collect()} == {
+        5: 5, 6: 5, 8: 5, 15: 15, 17: 15, 19: 15, None: None}
+
+
 def test_lattice_points_are_nearest():
     rng = np.random.default_rng(10)
     points = rng.normal(size=(200, 8)) * 2

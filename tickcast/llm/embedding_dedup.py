@@ -10,8 +10,9 @@ Every link joins two vectors of one component, so exact link counts come from
 blocks of vectors within it; a large component is spread over many block pairs.
 
 Vectors are compared only if their labels are equal and not null. Null and zero
-vectors, and those with null or non-finite parts, are linked with nothing. Equal
-vectors are compared once and counted by number.
+vectors, and those with null or non-finite parts or without an id, are linked with
+nothing. Equal vectors are compared once and counted by number. Rows that share an id
+are vectors of their own, each with its own links.
 """
 
 from __future__ import annotations
@@ -72,6 +73,9 @@ def cell_keys(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
+    """Rows of length 1. A power of two brings them near 1 first, so no square overflows."""
+    _, exponent = np.frexp(np.abs(vectors).max(axis=-1, keepdims=True))
+    vectors = np.ldexp(vectors, -exponent)
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
@@ -81,7 +85,7 @@ def stacked(column: pa.Array) -> np.ndarray:
 
 
 def comparable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``(vec_id, label, vector)`` of the rows that can have links; a vector is bytes."""
+    """``(vec_id, label, vector)`` of all rows; the vector is bytes, or null if it can have no links."""
 
     def encode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         encoded = []
@@ -89,16 +93,14 @@ def comparable_vectors(embeddings: DataFrame) -> DataFrame:
             found = None
             if values.is_valid and not values.values.null_count:
                 vector = values.values.to_numpy().astype(float) + 0.0
-                length = np.linalg.norm(vector)
-                found = vector.tobytes() if 0 < length < np.inf else None
+                found = vector.tobytes() if vector.any() and np.isfinite(vector).all() else None
             encoded.append(found)
-        vectors = pa.array(encoded, pa.binary())
-        yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["label"], vectors],
-                                         ["vec_id", "label", "vector"]).filter(vectors.is_valid())
+        yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["label"], pa.array(encoded, pa.binary())],
+                                         ["vec_id", "label", "vector"])
 
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), "embedding")
-    return map_batches(rows.where("label IS NOT NULL AND vec_id IS NOT NULL"), encode,
-                       "vec_id bigint, label bigint, vector binary")
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), F.when(
+        F.col("vec_id").isNotNull() & F.col("label").isNotNull(), F.col("embedding")).alias("embedding"))
+    return map_batches(rows, encode, "vec_id bigint, label bigint, vector binary")
 
 
 def lattice_cells(vectors: DataFrame) -> DataFrame:
@@ -167,19 +169,21 @@ def similar_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> Da
     ``component_id`` is the smallest id that links reach; ``kept`` marks its vector.
     """
     rows = materialize(comparable_vectors(embeddings))
-    vectors = materialize(rows.groupBy("label", "vector").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    vectors = materialize(rows.where("vector IS NOT NULL").groupBy("label", "vector").agg(
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("id", F.monotonically_increasing_id()))
     components = materialize(components_by_leaders(
         lattice_cells(vectors), lambda pairs: similar_pairs(pairs, vectors, similarity),
         lambda ids: vectors.join(ids, "id").select("id", F.col("vector").alias("item")),
         lambda left, right: stacked(left) @ stacked(right).T >= similarity))
-    classes = (vectors.join(components, "id", "left")
+    smallest = (components.join(vectors.select("id", "first_id"), "id").groupBy("component_id")
+                .agg(F.min("first_id").alias("smallest")))
+    classes = (vectors.join(components.join(smallest, "component_id"), "id", "left")
                .join(link_counts(vectors, components, similarity), "id", "left")
-               .select("label", "vector", F.coalesce("component_id", "id").alias("component_id"),
-                       (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    linked = rows.join(classes, ["label", "vector"]).where("n_links > 0").select(
-        "vec_id", "n_links", "component_id")
-    named = embeddings.select(F.col("vec_id").cast("long")).join(linked.distinct(), "vec_id", "left")
+               .select("label", "vector", F.coalesce("smallest", "first_id").alias("component_id"),
+                       (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+               .where("n_links > 0"))
+    named = rows.join(classes, ["label", "vector"], "left")
     return named.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                         F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
