@@ -28,7 +28,7 @@ def forecast_signals(forecasts: DataFrame, ticks: DataFrame) -> DataFrame:
         "forecast_id", "symbol", "current_price", "predicted_price", "confidence",
         *signal_columns(F.col("predicted_price"), F.col("current_price"), F.col("confidence"),
                         with_text=True),
-        "made_at", "tick_ts")
+        "made_at", "tick_ts", "tick_id")
 
 
 def recommendation_history(signals: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Data-quality checks: raw tick reasons, bar checks and late arrivals."""
+"""Data-quality checks: raw tick reasons, bar checks, late arrivals and gaps in collection."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickcast.functions.calendar import (SESSION_CLOSE_US, SESSION_OPEN_US, is_weekday, market_open,
+                                         micros_of_day, to_exchange_time)
 from tickcast.operators import series
 
 
@@ -90,3 +92,40 @@ def late_ticks(ticks: DataFrame, rows_per_bucket: int | None = None) -> DataFram
     return out.select("tick_id", "symbol", "ts", "received_at", seen_ts.alias("seen_ts"),
                       (F.timestamp_diff("MICROSECOND", F.col("ts"), seen_ts) / 1e6)
                       .alias("lag_seconds"))
+
+
+MINUTE_US = 60_000_000
+
+
+def collection_health(ticks: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Polls, covered minutes and the longest gap per symbol and weekday of market hours.
+
+    ``ticks`` has one row per tick. Every weekday between the first and last local
+    date of all ticks counts for each of ``symbols (symbol)``, also without a tick;
+    holidays look like silent days. Ticks are summed up per minute first, so no window
+    holds more than a minute's ticks or a day's minutes.
+    """
+    local = to_exchange_time(F.col("ts"))
+    day = local.cast("date")
+    span = ticks.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
+    days = (symbols.select("symbol").distinct()
+            .withColumn("session_date", F.explode(F.sequence(span["first"], span["last"])))
+            .where(is_weekday(F.col("session_date"))))
+    rows = ticks.where(market_open(F.col("ts"))).join(symbols, "symbol", "left_semi").select(
+        "symbol", day.alias("session_date"), F.floor(micros_of_day(local) / MINUTE_US).alias("_minute"),
+        F.when(tick_reason().isNull(), micros_of_day(local)).alias("_at"))
+    keys = ["symbol", "session_date"]
+    inside = Window.partitionBy(*keys, "_minute").orderBy("_at")
+    minutes = (rows.withColumn("_gap", F.col("_at") - F.lag("_at").over(inside)).groupBy(*keys, "_minute")
+               .agg(F.count("*").alias("polls"), F.count("_at").alias("valid"), F.min("_at").alias("_first"),
+                    F.max("_at").alias("_last"), F.max("_gap").alias("_gap")))
+    earlier = Window.partitionBy(*keys).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.max("_last").over(earlier), F.lit(SESSION_OPEN_US))
+    sessions = (minutes.withColumn("_gap", F.greatest("_gap", F.col("_first") - before)).groupBy(*keys)
+                .agg(F.sum("polls").alias("polls"), F.sum("valid").alias("valid"),
+                     F.count("_first").alias("covered_minutes"), F.max("_gap").alias("_gap"),
+                     F.max("_last").alias("_last")))
+    to_close = SESSION_CLOSE_US - F.coalesce("_last", F.lit(SESSION_OPEN_US))
+    return days.join(sessions, keys, "left").select(
+        *keys, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("polls", "valid", "covered_minutes")],
+        (F.greatest("_gap", to_close) / MINUTE_US).alias("longest_gap_minutes"))

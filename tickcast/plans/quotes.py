@@ -1,8 +1,8 @@
 """Jobs over the quote series: canonical table, features, snapshots, indicators.
 
 Every job takes a folder of tables (``<dir>/<name>.parquet``) and returns a
-DataFrame; nothing is collected. Jobs that store results have a ``run_``
-variant that writes below a folder given by the caller.
+DataFrame; nothing is collected. :mod:`tickcast.plans.stores` writes the results
+to the stores that jobs keep.
 """
 
 from __future__ import annotations
@@ -148,6 +148,13 @@ def quote_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return val.quote_validation(read_table(spark, tables_dir, "quote_ticks"))
 
 
+def collection_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How completely market hours were collected per tracked symbol and trading day."""
+    tracked = read_table(spark, tables_dir, "instruments", ["symbol", "tracked"]).where("tracked")
+    ticks = load_ticks(spark, tables_dir, ["symbol", "ts", "current_price", "high", "low"])
+    return val.collection_health(ticks, tracked.select("symbol"))
+
+
 def late_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks that arrived after a later-stamped tick of the same symbol."""
     ticks = load_ticks(spark, tables_dir, ["symbol", "ts", "received_at"])

@@ -821,6 +821,38 @@ SELECT symbol, count(*) AS ticks, count(*) FILTER (held AND NOT was_held) AS ent
 FROM s GROUP BY symbol"""
 
 
+COLLECTION_HEALTH_SQL = "WITH " + _TICKS + """,
+l AS (SELECT *, CAST(timezone('America/New_York', timezone('UTC', ts)) AS TIMESTAMP) AS local_ts FROM t),
+d AS (SELECT CAST(unnest(generate_series(min(local_ts)::DATE, max(local_ts)::DATE, INTERVAL 1 DAY)) AS DATE)
+        AS session_date FROM l),
+g AS (SELECT DISTINCT symbol, session_date FROM instruments, d WHERE tracked AND isodow(session_date) < 6),
+m AS (SELECT symbol, local_ts::DATE AS session_date, local_ts, coalesce(current_price > 0, false)
+             AND NOT coalesce(high < low, false) AS ok
+      FROM l WHERE local_ts::TIME BETWEEN TIME '09:30:00' AND TIME '16:00:00'),
+e AS (SELECT symbol, session_date, local_ts FROM m WHERE ok
+      UNION ALL SELECT symbol, session_date, session_date + TIME '09:30:00' FROM g
+      UNION ALL SELECT symbol, session_date, session_date + TIME '16:00:00' FROM g),
+gaps AS (SELECT symbol, session_date, max(gap) AS gap FROM (
+    SELECT *, epoch_us(local_ts) - lag(epoch_us(local_ts)) OVER (PARTITION BY symbol, session_date ORDER BY local_ts)
+      AS gap FROM e) GROUP BY ALL)
+SELECT g.symbol, g.session_date, count(m.local_ts) AS polls, count(*) FILTER (ok) AS valid,
+       count(DISTINCT date_trunc('minute', m.local_ts)) FILTER (ok) AS covered_minutes,
+       any_value(gap) / 6e7 AS longest_gap_minutes
+FROM g JOIN gaps USING (symbol, session_date) LEFT JOIN m USING (symbol, session_date) GROUP BY ALL"""
+
+CONFIDENCE_CALIBRATION_SQL = "WITH " + _TICKS + ",\n" + _FORECAST_SIGNALS + """,
+o AS (SELECT tick_id, first_value(current_price IGNORE NULLS) OVER (
+        PARTITION BY symbol ORDER BY ts, tick_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS outcome FROM t),
+a AS (SELECT fs.confidence, (outcome - current_price) / current_price * CASE action WHEN 'BUY' THEN 100 ELSE -100 END
+             AS move
+      FROM fs JOIN forecasts USING (forecast_id) JOIN o USING (tick_id)
+      WHERE action <> 'HOLD' AND outcome IS NOT NULL)
+SELECT CAST(least(90, floor(confidence / 10) * 10) AS INTEGER) AS band, count(*) AS n,
+       avg(confidence) AS mean_confidence, avg(CASE WHEN move > 0 THEN 1.0 ELSE 0.0 END) AS right_share,
+       avg(move) AS mean_move_pct
+FROM a GROUP BY band"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> reference SQL text, for every job SQL can state."""
     out = {}

@@ -59,7 +59,7 @@ def forecast_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A trade signal for every logged forecast."""
     ticks = load_ticks(spark, tables_dir, ["ts", "current_price"])
     out = fc.forecast_signals(read_table(spark, tables_dir, "forecasts"), ticks)
-    return out.drop("made_at", "tick_ts")
+    return out.drop("made_at", "tick_ts", "tick_id")
 
 
 def recommendation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,6 +150,12 @@ def signal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review.signal_backtest(signals, ticks)
 
 
+def confidence_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether logged advice of higher confidence is right more often."""
+    ticks = load_ticks(spark, tables_dir, ["symbol", "ts", "current_price"])
+    return review.confidence_calibration(fc.forecast_signals(read_table(spark, tables_dir, "forecasts"), ticks), ticks)
+
+
 def forest_version_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each saved forest forecast the next price while it was the newest."""
     ticks = load_ticks(spark, tables_dir, ["symbol", "ts", "current_price", "open", "high", "low", "volume"])
