@@ -325,3 +325,55 @@ def test_store_audit_names_the_first_problem(spark):
     assert found == {1: (None, False, False), 2: (None, True, True), 3: ("incomplete_forest", True, False),
                      4: ("missing_artifact", True, False), 5: ("invalid", True, False),
                      6: ("missing_artifact", True, False), 9: ("unregistered", False, False)}
+
+
+def test_settings_are_chosen_on_later_training_rows(spark, scratch):
+    from tickcast.operators.model_selection import tune_forests
+
+    t = learnable_ticks(spark, n=121).unionByName(learnable_ticks(spark, n=20, symbols=("FEW",)).withColumn(
+        "tick_id", F.col("tick_id") + 1000))
+    result = tune_forests(t, n_trees=6, trees_per_task=3)
+    found = result["settings"].toPandas()
+    assert sorted(found.symbol) == ["AAA"] * 4 + ["BBB"] * 4
+    assert set(found.samples) == {120} and set(found.validation_rows) == {96 - 76}
+    for _, rows in found.groupby("symbol"):
+        assert rows.chosen.sum() == 1 and rows.test_mse.notna().equals(rows.chosen)
+        assert rows.validation_mse[rows.chosen].item() == pytest.approx(rows.validation_mse.min())
+    # Other test rows change neither errors nor choice.
+    late = F.col("ts") > F.lit(dt.datetime(2026, 2, 2, 14, 30) + dt.timedelta(minutes=97)).cast("timestamp_ntz")
+    moved = t.withColumn("current_price", F.when(late, 999.0).otherwise(F.col("current_price")))
+    again = tune_forests(moved, n_trees=6, trees_per_task=3)["settings"].toPandas()
+    keys = ["symbol", "max_depth", "min_leaf"]
+    both = found.merge(again, on=keys, suffixes=("", "_again"))
+    assert np.allclose(both.validation_mse, both.validation_mse_again) and (both.chosen == both.chosen_again).all()
+    saved = save_forests(ModelStore(spark, os.path.join(scratch, "models")), "tune", result)
+    assert sorted(r.symbol for r in saved.collect()) == ["AAA", "BBB"]
+
+
+def test_only_better_forests_replace_saved_ones(spark, tables_root, scratch):
+    """Errors of both forests on the trial rows, from forecasts made one by one."""
+    folder, root = os.path.join(tables_root, "sf0.001"), os.path.join(scratch, "models")
+    found = {r.symbol: r for r in model_jobs.challenge_forest_models(spark, folder, root).collect()}
+    registry = {r.model_id: r for r in read_table(spark, folder, "model_registry").collect()}
+    trees = {}
+    for r in read_table(spark, folder, "forest_trees").collect():
+        trees.setdefault(r.model_id, []).append(r.nodes)
+    rows = modeling.usable_rows(read_table(spark, folder, "quote_ticks").distinct()).toPandas()
+    counts = rows.groupby("symbol").size()
+    assert set(found) == set(counts[counts >= 30].index)
+    for symbol, row in found.items():
+        trial = rows[(rows.symbol == symbol) & (rows.split == "test")]
+        if row.champion_id is None:
+            assert row.promoted and row.champion_mse is None and row.trial_rows == len(trial)
+            continue
+        m = registry[row.champion_id]
+        trial = trial[trial.ts > m.saved_at]
+        errors = [(plain_forest_price(trees[m.model_id], m.feature_names, m.scaler_mean, m.scaler_std, tick)
+                   - tick["target"]) ** 2 for tick in trial.to_dict("records")]
+        assert row.trial_rows == len(trial)
+        assert row.champion_mse == (pytest.approx(np.mean(errors), rel=1e-9) if errors else None)
+        assert row.promoted == bool(errors and row.challenger_mse < row.champion_mse)
+    store = ModelStore(spark, root)
+    promoted = {s for s, r in found.items() if r.promoted}
+    assert {r.symbol for r in store.registry().collect()} == promoted
+    assert sorted(r.symbol for r in store.runs().collect()) == sorted(found)

@@ -117,35 +117,67 @@ def test_bar_stream_counts_every_timely_tick(spark, tables_root, scratch):
     assert np.allclose(exact.high, exact.high_g)
 
 
-def test_continuous_retrain_fits_then_updates(spark, tables_root, scratch):
-    from tickcast.streaming import retrain
+def test_retraining_goes_on_from_ledger_and_saved_models(spark, tables_root, scratch):
+    from tests.test_models import learnable_ticks
+    from tickcast.streaming.retrain import Retraining
 
     bars = pq.read_table(os.path.join(tables_root, "sf0.001", "daily_bars.parquet")).to_pandas()
-    bulk = bars[bars.file_path.str.contains("_stock_data")]
-    updates = bars[~bars.file_path.str.contains("_stock_data")]
+    bulk = bars.file_path.str.contains("_stock_data")
     src = os.path.join(scratch, "src")
     os.makedirs(src)
-    pq.write_table(pa.Table.from_pandas(bulk, preserve_index=False),
-                   os.path.join(src, "daily_bars-000.parquet"))
+
+    def land_rows(rows, name):
+        pq.write_table(pa.Table.from_pandas(rows, preserve_index=False), os.path.join(src, name), coerce_timestamps="us")
+
     run = StreamRun(spark, "retrain", os.path.join(scratch, "run"))
-    run_until_caught_up(retrain.start_retrain(spark, src, run, {"availableNow": True}))
-    pq.write_table(pa.Table.from_pandas(updates, preserve_index=False),
-                   os.path.join(src, "daily_bars-001.parquet"))
-    run_until_caught_up(retrain.start_retrain(spark, src, run, {"availableNow": True}))
+    job = Retraining(spark, src, run)
+    land_rows(bars[bulk], "daily_bars-000.parquet")
+    run_until_caught_up(job.start("daily_bars", {"availableNow": True}))
+    first = job.store.registry().toPandas()
+    fitted = set(first.symbol)
+    assert fitted and set(first.version) == {1}
+    # A second run has these models and files; only the update files are new to it.
+    done = spark.createDataFrame([(f" {p}",) for p in bars[bulk].file_path.unique()], "file_path string")
+    run = StreamRun(spark, "retrain", os.path.join(scratch, "second"))
+    again = Retraining(spark, src, run, job.store.registry(), ledger=done)
+    run_until_caught_up(again.start("daily_bars", {"availableNow": True}))
+    assert spark.read.parquet(run.path("bars")).count() == bulk.sum() and not again.store.holds("lstm", "batch-0")
+    land_rows(bars[~bulk], "daily_bars-001.parquet")
+    run_until_caught_up(again.start("daily_bars", {"availableNow": True}))
     log = spark.read.parquet(run.path("runs")).toPandas()
-    fits = log[(log.batch_id == 0) & (log.action == "fit")]
-    assert (fits.status == "success").any()
-    later = log[log.batch_id == 1]
-    assert set(later.action) == {"update", "fit"} or set(later.action) == {"update"}
-    fitted = set(fits[fits.status == "success"].symbol)
-    assert fitted <= set(later[later.action == "update"].symbol)
-    assert (later[later.action == "update"].status == "updated").any()
-    models = retrain.stored_models(spark, run).orderBy("symbol").toPandas()
-    assert set(models.symbol) >= fitted
-    # A replay of the last micro-batch leaves the same models.
-    retrain.process_bar_batch(spark, run, spark.read.parquet(os.path.join(src, "daily_bars-001.parquet")), 1)
-    again = retrain.stored_models(spark, run).orderBy("symbol").toPandas()
-    assert again.model_id.tolist() == models.model_id.tolist()
+    updated = set(log[log.status == "updated"].symbol)
+    assert updated and updated <= fitted and set(log[log.symbol.isin(fitted)].action) == {"update"}
+    saved = again.store.registry().toPandas()
+    assert dict(saved[saved.symbol.isin(updated)].groupby("symbol").version.max()) == dict.fromkeys(updated, 2)
+    # A replay after the save trains no further version.
+    again.process("daily_bars", None, spark.read.parquet(os.path.join(src, "daily_bars-001.parquet")), 1)
+    assert again.store.registry().count() == len(saved)
+    # New ticks refit forests, but not before there are enough of them.
+    ticks = learnable_ticks(spark, n=80, symbols=("AAA",)).toPandas()
+    for k, (start, stop) in enumerate([(0, 50), (50, 60), (60, 80)]):
+        land_rows(ticks[start:stop].assign(file_path=f"ticks-{k}.csv"), f"quote_ticks-{k}.parquet")
+        run_until_caught_up(again.start("quote_ticks", {"availableNow": True}))
+    forests = again.store.registry().where("model_type = 'forest'").orderBy("version").collect()
+    assert [(r.version, r.saved_at) for r in forests] == [(1, ticks.ts[49]), (2, ticks.ts[79])]
+
+
+def test_bars_count_quotes_exactly_ten_minutes_late(spark, scratch):
+    """Made-up ticks: the last to land is the only one of its window."""
+    import datetime as dt
+
+    from tests.helpers import ticks
+    from tickcast.streaming.bars import stream_bars_5min
+
+    noon, src = dt.datetime(2026, 3, 2, 12, 0), os.path.join(scratch, "src")
+    os.makedirs(src)
+    for k, minutes in enumerate([0, 4, 5, 5, -5, 60]):
+        at = noon + dt.timedelta(minutes=minutes)
+        late = noon + dt.timedelta(minutes=5) if minutes < 0 else at
+        row = ticks(spark, [(k, "A", at, 1.0 + k, None, None, None, None, late)]).toPandas()
+        pq.write_table(pa.Table.from_pandas(row, preserve_index=False), os.path.join(src, f"quote_ticks-{k}.parquet"),
+                       coerce_timestamps="us")
+    got = {r.window_start: r.ticks for r in stream_bars_5min(spark, src).collect()}
+    assert got[noon - dt.timedelta(minutes=5)] == 1 and got[noon] == 2
 
 
 def test_consumer_drops_resends_across_batches(spark, tables_root, scratch):
