@@ -35,7 +35,9 @@ def spark():
 
     session = get_session("local[8]", "tickcast-tests",
                           {"spark.sql.shuffle.partitions": "8",
-                           "spark.default.parallelism": "8"})
+                           "spark.default.parallelism": "8",
+                           # Every landed file makes a micro-batch of its own.
+                           "tickcast.stream.batchBytes": "1"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))

@@ -221,3 +221,20 @@ def test_stream_scoring_writes_each_tick_once(spark, scratch):
     want = score_ticks(t, registry, runs, trees).toPandas()
     assert len(got) == len(want) == 160
     assert same_rows(got, want, SCORE_COLUMNS)
+
+
+def land_folder(table: pd.DataFrame, name: str, source_dir: str, parts: int = 3) -> None:
+    """Write ``table`` as a folder ``<name>.parquet`` of part files."""
+    land(table, "part", os.path.join(source_dir, f"{name}.parquet"), parts)
+
+
+def test_payloads_landed_as_a_folder_are_collected(spark, scratch):
+    """Made-up payloads; the last one is broken."""
+    import datetime as dt
+
+    noon, src = dt.datetime(2026, 3, 2, 12, 0), os.path.join(scratch, "src")
+    bodies = ['{"c": 1.5}', '{"c": 2.5}', '{"c": 3.5}', "{"]
+    land_folder(pd.DataFrame([(k, "AB"[k % 2], noon, body) for k, body in enumerate(bodies)],
+                             columns=["payload_id", "symbol", "fetched_at", "body"]), "quote_payloads", src)
+    got = collector.collect_quote_payloads(spark, src, os.path.join(scratch, "run")).collect()
+    assert {(r.payload_id, r.symbol, r.current_price) for r in got} == {(0, "A", 1.5), (1, "B", 2.5), (2, "A", 3.5)}
