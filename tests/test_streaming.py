@@ -238,3 +238,18 @@ def test_payloads_landed_as_a_folder_are_collected(spark, scratch):
                              columns=["payload_id", "symbol", "fetched_at", "body"]), "quote_payloads", src)
     got = collector.collect_quote_payloads(spark, src, os.path.join(scratch, "run")).collect()
     assert {(r.payload_id, r.symbol, r.current_price) for r in got} == {(0, "A", 1.5), (1, "B", 2.5), (2, "A", 3.5)}
+
+
+def test_messages_landed_as_a_folder_are_consumed(spark, scratch):
+    """Made-up messages; the last one sends the first again."""
+    import datetime as dt
+
+    from tickcast.streaming import consumer
+
+    noon, src = dt.datetime(2026, 3, 2, 12, 0), os.path.join(scratch, "src")
+    values = [f'{{"timestamp": "2026-03-02T12:00:0{k}", "symbol": "A", "current_price": {k + 1}.5}}' for k in (0, 1, 0)]
+    land_folder(pd.DataFrame([(k, 0, k, "A", value, noon) for k, value in enumerate(values)],
+                             columns=["message_id", "topic_partition", "msg_offset", "msg_key", "msg_value",
+                                      "broker_ts"]), "quote_messages", src)
+    got = consumer.consume_quote_messages(spark, src, os.path.join(scratch, "run")).collect()
+    assert {(r.message_id, r.current_price) for r in got} == {(0, 1.5), (1, 2.5)}
