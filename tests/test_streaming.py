@@ -253,3 +253,21 @@ def test_messages_landed_as_a_folder_are_consumed(spark, scratch):
                                       "broker_ts"]), "quote_messages", src)
     got = consumer.consume_quote_messages(spark, src, os.path.join(scratch, "run")).collect()
     assert {(r.message_id, r.current_price) for r in got} == {(0, 1.5), (1, 2.5)}
+
+
+def folder_ticks(spark, source_dir: str) -> None:
+    """Six made-up ticks of one symbol, two minutes apart, in a folder of part files."""
+    import datetime as dt
+
+    from tests.helpers import ticks
+
+    noon = dt.datetime(2026, 3, 2, 12, 0)
+    rows = [(k, "A", noon + dt.timedelta(minutes=2 * k), 1.0 + k, 1.0, 9.0, 1.0, 5.0) for k in range(6)]
+    land_folder(ticks(spark, rows).toPandas(), "quote_ticks", source_dir)
+
+
+def test_bars_of_ticks_landed_as_a_folder(spark, scratch):
+    src = os.path.join(scratch, "src")
+    folder_ticks(spark, src)
+    got = bar_stream.stream_bars_5min(spark, src, os.path.join(scratch, "run")).orderBy("window_start").collect()
+    assert [(r.ticks, r.open, r.close) for r in got] == [(3, 1.0, 3.0), (2, 4.0, 5.0), (1, 6.0, 6.0)]
