@@ -271,3 +271,12 @@ def test_bars_of_ticks_landed_as_a_folder(spark, scratch):
     folder_ticks(spark, src)
     got = bar_stream.stream_bars_5min(spark, src, os.path.join(scratch, "run")).orderBy("window_start").collect()
     assert [(r.ticks, r.open, r.close) for r in got] == [(3, 1.0, 3.0), (2, 4.0, 5.0), (1, 6.0, 6.0)]
+
+
+def test_features_of_ticks_landed_as_a_folder(spark, scratch):
+    src = os.path.join(scratch, "src")
+    folder_ticks(spark, src)
+    state = StreamRun(spark, "features", os.path.join(scratch, "run"))
+    run_until_caught_up(features.start_feature_stream(spark, src, state))
+    rows = features.FeatureState(spark, state).feature_versions().orderBy("seq").collect()
+    assert [(r.seq, r.current_price) for r in rows] == [(k, 1.0 + k) for k in range(6)]
