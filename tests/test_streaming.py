@@ -280,3 +280,10 @@ def test_features_of_ticks_landed_as_a_folder(spark, scratch):
     run_until_caught_up(features.start_feature_stream(spark, src, state))
     rows = features.FeatureState(spark, state).feature_versions().orderBy("seq").collect()
     assert [(r.seq, r.current_price) for r in rows] == [(k, 1.0 + k) for k in range(6)]
+
+
+def test_latest_quote_of_ticks_landed_as_a_folder(spark, scratch):
+    src = os.path.join(scratch, "src")
+    folder_ticks(spark, src)
+    got = latest.stream_latest_quote(spark, src, os.path.join(scratch, "run")).collect()
+    assert [(r.symbol, r.tick_id, r.current_price) for r in got] == [("A", 5, 6.0)]
