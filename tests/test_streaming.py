@@ -287,3 +287,18 @@ def test_latest_quote_of_ticks_landed_as_a_folder(spark, scratch):
     folder_ticks(spark, src)
     got = latest.stream_latest_quote(spark, src, os.path.join(scratch, "run")).collect()
     assert [(r.symbol, r.tick_id, r.current_price) for r in got] == [("A", 5, 6.0)]
+
+
+def test_ticks_landed_as_a_folder_are_scored(spark, scratch):
+    from tests.test_models import learnable_ticks
+    from tickcast.operators import modeling
+    from tickcast.plans.model_store import ModelStore, load_artifacts, save_forests
+    from tickcast.streaming import scoring
+
+    t, src = learnable_ticks(spark, n=40), os.path.join(scratch, "src")
+    store = ModelStore(spark, os.path.join(scratch, "models"))
+    registry = save_forests(store, "first", modeling.train_forests(t, n_trees=2, trees_per_task=2))
+    land_folder(t.toPandas(), "quote_ticks", src)
+    got = scoring.stream_scoring(spark, src, registry, store.runs(), load_artifacts(spark, registry),
+                                 os.path.join(scratch, "run"))
+    assert {r.seq for r in got.collect()} == {r.tick_id for r in t.collect()}
