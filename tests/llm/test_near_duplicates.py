@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.helpers import documents, sentence, words_of
+from tickcast.llm import minhash_dedup
 from tickcast.llm.components import components_by_leaders, connected_components
 from tickcast.llm.embedding_dedup import lattice_points, similar_vectors
 from tickcast.llm.minhash_dedup import (drop_near_duplicates, estimated_similarity, near_duplicates,
@@ -56,6 +57,21 @@ def test_documents_match_all_pairs(spark):
     assert got == {key: (len(sets[key]), root[key], root[key] == key) for key in texts}
 
 
+def test_half_equal_documents_are_not_compared_by_sketch(spark, monkeypatch):
+    rng = random.Random(3)
+    shared, compared = sentence(rng, 600), []
+    verify = minhash_dedup.verified_links
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(minhash_dedup, "verified_links", counted)
+    texts = {k: f"{shared} " + " ".join(f"w{k}x{i}" for i in range(300)) for k in range(80)}
+    assert all(r.kept for r in near_duplicates(documents(spark, texts)).collect())
+    assert sum(compared) < 20
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = edited_copies()
     table = documents(spark, texts)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.llm.common import prepare_workers, tasks_for
@@ -62,7 +62,8 @@ def _linked_to_smallest(edges: DataFrame, tasks: int) -> DataFrame:
 def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
                           items: Callable[[DataFrame], DataFrame],
                           alike: Callable[[pa.Array, pa.Array], np.ndarray],
-                          hints: tuple[Callable, Callable] | None = None) -> DataFrame:
+                          hints: tuple[Callable, Callable] | None = None,
+                          traits: tuple[DataFrame, Callable[[Column, Column], Column]] | None = None) -> DataFrame:
     """Components of similar items from groups in which similar items tend to meet.
 
     ``members`` has ``(band, id)``; ``verify`` keeps the similar ones of pairs
@@ -73,6 +74,8 @@ def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], Data
     compared in blocks, for which ``items`` gives ``(id, item)`` of ids and ``alike``
     the matrix of similar items of two blocks. Where only few are left, ``hints``, two
     such functions for smaller items, may first tell the pairs worth verifying.
+    ``traits`` are small values ``(id, trait)`` and a test of two of them that similar
+    items pass; members that fail it against their leader are not sent to ``verify``.
     Returns ``(id, component_id)`` for items with links.
     """
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
@@ -80,16 +83,22 @@ def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], Data
     tasks = tasks_for(members.count())
     members = members.coalesce(tasks)
     scores = members.groupBy("id").agg(F.sum("size").alias("score")).coalesce(tasks)
+    trait, passes = traits or (None, lambda one, other: F.lit(True))
+    scores = (scores.join(trait, "id").coalesce(tasks) if trait is not None
+              else scores.withColumn("trait", F.lit(0)))
     groups = materialize(members.drop("size").join(scores, "id").withColumns(
         {"led": F.lit(False), "component_id": F.col("id")}).coalesce(tasks))
     links = None
     while True:
-        candidate = F.when(~F.col("led"), F.struct("score", (-F.col("id")).alias("low"), "component_id"))
+        candidate = F.when(~F.col("led"), F.struct("score", (-F.col("id")).alias("low"), "component_id", "trait"))
         leaders = (groups.groupBy("band").agg(F.max(candidate).alias("first")).where("first IS NOT NULL")
                    .select("band", (-F.col("first.low")).alias("leader"),
-                           F.col("first.component_id").alias("leader_component"))).coalesce(tasks)
-        met = materialize(groups.join(leaders, "band").coalesce(tasks))
-        pairs = met.where("component_id <> leader_component").select(
+                           F.col("first.component_id").alias("leader_component"),
+                           F.col("first.trait").alias("leader_trait"))).coalesce(tasks)
+        apart = F.col("component_id") != F.col("leader_component")
+        met = materialize(groups.join(leaders, "band").coalesce(tasks).withColumn(
+            "compare", apart & passes(F.col("trait"), F.col("leader_trait"))).drop("leader_component", "leader_trait"))
+        pairs = met.where("compare").select(
             F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         found = materialize(verify(pairs.coalesce(tasks)))
         met = met.withColumn("led", F.col("led") | (F.col("id") == F.col("leader"))).select(*groups.columns)

@@ -10,6 +10,8 @@ members are compared with leaders, and those still apart with each other. A
 comparison of a pair first estimates the Jaccard similarity from the registers, less
 the matches expected by chance; what may reach the threshold is then decided on both
 full sets. Where many members are apart, their full sets are compared in blocks.
+The sizes of two sets and one bit of each register, which travel with the groups, rule
+out most pairs before any sketch is looked up.
 
 Documents without words, and null texts, are linked with nothing. Rows without an
 id are sketched but never name a component. Repeated rows are copies.
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast.llm.common import load, map_batches, small_or_shuffled, tasks_for
@@ -86,6 +88,25 @@ def may_reach(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, similarity
     return estimated_similarity(left, right, sizes) >= similarity - ESTIMATE_MARGIN * error
 
 
+def low_bits(sketch: np.ndarray) -> list[int]:
+    """The lowest bit of each register, packed into whole numbers of 64 bits."""
+    return np.packbits(sketch & 1).view("<i8").tolist()
+
+
+def bits_may_reach(one: Column, other: Column, similarity: float) -> Column:
+    """Whether two sets' sizes and low bits do not rule out the similarity.
+
+    Registers of different hashes agree in a bit every other time. Registers that a
+    small set repeats count as half as many independent ones as the set has shingles.
+    """
+    sizes = [one["n"], other["n"]]
+    agree = (1 + similarity) / 2
+    differ = sum(F.bit_count(one["bits"][k].bitwiseXOR(other["bits"][k])) for k in range(BUCKETS // 64))
+    error = F.sqrt(agree * (1 - agree) * 2 / F.least(*sizes, F.lit(BUCKETS)))
+    return ((F.least(*sizes) >= similarity * F.greatest(*sizes) - 1e-6)
+            & (1 - differ / BUCKETS >= agree - ESTIMATE_MARGIN * error))
+
+
 def likely_sets(left: pa.Array, right: pa.Array, similarity: float) -> np.ndarray:
     """Which sketches of ``left`` (rows) and ``right`` (columns) do not rule out the similarity."""
     sides = [stacked_registers(side.field("sketch")) for side in (left, right)]
@@ -100,21 +121,24 @@ def stacked_registers(sketches: pa.Array) -> np.ndarray:
 
 
 def sketch_documents(documents: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, set_key, sketch)``; key and sketch are null for empty sets."""
+    """``(doc_id, n_shingles, set_key, sketch, bits)``; the last three are null for empty sets."""
 
-    def sketch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sizes, keys, sketches = [], [], []
+    def sketched(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sizes, keys, sketches, bits = [], [], [], []
         for shingles in shingle_sets(batch):
             some = len(shingles) > 0
             sizes.append(len(shingles))
             keys.append(int(shingles.sum(dtype=np.uint64).astype(np.int64)) if some else None)
-            sketches.append(registers(shingles).tobytes() if some else None)
+            sketch = registers(shingles) if some else None
+            sketches.append(sketch.tobytes() if some else None)
+            bits.append(low_bits(sketch) if some else None)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-             pa.array(sketches, pa.binary())], ["doc_id", "n_shingles", "set_key", "sketch"])
+             pa.array(sketches, pa.binary()), pa.array(bits, pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "set_key", "sketch", "bits"])
 
-    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), sketch,
-                       "doc_id bigint, n_shingles bigint, set_key bigint, sketch binary")
+    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), sketched,
+                       "doc_id bigint, n_shingles bigint, set_key bigint, sketch binary, bits array<bigint>")
 
 
 def band_registers(similarity: float) -> int:
@@ -220,16 +244,20 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     sketches = materialize(sketch_documents(documents))
     distinct = materialize(
         sketches.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles")
-        .agg(F.min_by("sketch", "doc_id").alias("sketch"), F.min("doc_id").alias("id")))
+        .agg(F.min(F.struct("doc_id", "sketch", "bits")).alias("first"))
+        .select("set_key", "n_shingles", "first.sketch", "first.bits", F.col("first.doc_id").alias("id")))
     components = components_by_leaders(
         bands(distinct, similarity), lambda pairs: verified_links(pairs, distinct, documents, similarity),
         lambda ids: full_sets(ids, documents).dropDuplicates(["id"]).withColumnRenamed("set", "item"),
         lambda left, right: similar_sets(left, right, similarity),
         (lambda ids: distinct.join(ids, "id").select("id", F.struct("sketch", "n_shingles").alias("item")),
-         lambda left, right: likely_sets(left, right, similarity)))
+         lambda left, right: likely_sets(left, right, similarity)),
+        (distinct.groupBy("id").agg(F.when(F.count("*") == 1, F.first(F.struct(
+            F.col("n_shingles").alias("n"), "bits"))).alias("trait")),
+         lambda one, other: F.coalesce(bits_may_reach(one, other, similarity), F.lit(True))))
     classes = (distinct.join(components, "id", "left")
                .select("set_key", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
-    named = sketches.drop("sketch").join(classes, ["set_key", "n_shingles"], "left")
+    named = sketches.drop("sketch", "bits").join(classes, ["set_key", "n_shingles"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return named.select("doc_id", "n_shingles", component.alias("component_id"),
                         F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept"))
