@@ -17,6 +17,7 @@ from tickcast.operators import modeling
 from tickcast.plans import models as model_jobs
 from tickcast.plans.model_store import (ModelStore, load_artifacts, save_forests, save_linear_models,
                                         save_sequence_models)
+from tickcast.sources import tables
 from tickcast.sources.tables import read_table
 
 
@@ -106,6 +107,41 @@ def test_linear_fit_recovers_exact_relation(spark):
     assert np.allclose(out.coefficients, beta[1:], rtol=1e-6, atol=1e-8)
 
 
+def test_usable_rows_do_not_depend_on_buckets(spark):
+    rng = np.random.default_rng(5)
+    start, rows = dt.datetime(2026, 1, 5), []
+    for i in range(60):
+        price, volume = (None if rng.random() < 0.2 else float(v) for v in rng.random(2))
+        rows.append((i, "AB"[i % 2], start + dt.timedelta(hours=int(rng.integers(200))), price, 1.0, 2.0, 0.5, volume))
+    expected = {}
+    for symbol in "AB":
+        own = sorted((r for r in rows if r[1] == symbol), key=lambda r: (r[2], r[0]))
+        used = [(r[0], nxt[3]) for r, nxt in zip(own, own[1:]) if None not in (r[3], r[7], nxt[3])]
+        expected |= {seq: (target, k, len(used)) for k, (seq, target) in enumerate(used, 1)}
+    for size in (1, 7, 1000):
+        found = modeling.usable_rows(ticks(spark, rows), rows_per_bucket=size).collect()
+        assert {r.seq: (r.target, r.row_no, r.n) for r in found} == expected and len(found) == len(expected)
+
+
+def test_many_small_models_are_written_by_several_tasks(spark, scratch):
+    store = ModelStore(spark, scratch)
+    models = spark.range(40).selectExpr(
+        "concat('S', id) AS symbol", "'success' AS status", "50L AS samples", "1D AS intercept",
+        "array(1D, 0D, 0D, 0D, 0D) AS coefficients", "0D AS test_mse", "1D AS test_r2")
+    assert save_linear_models(store, "many", models).count() == 40
+    files = [name for _, _, names in os.walk(os.path.join(store.root, "artifacts")) for name in names
+             if name.startswith("part-")]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 4
+
+
+def test_saved_weights_are_decoded_a_few_rows_at_a_time(spark, tables_root, monkeypatch):
+    seen, name = [], tables.BATCH_ROWS_CONF
+    before, compute = spark.conf.get(name), tables.materialize
+    monkeypatch.setattr(tables, "materialize", lambda df: seen.append(int(spark.conf.get(name))) or compute(df))
+    assert model_jobs.saved_sequence_models(spark, os.path.join(tables_root, "sf0.001")).count()
+    assert seen == [tables.WIDE_BATCH_ROWS] and spark.conf.get(name) == before
+
+
 def test_forest_job_gates_fits_and_scores(spark, scratch):
     t = learnable_ticks(spark).unionByName(
         ticks(spark, [(10_000 + i, "TINY", dt.datetime(2026, 2, 2) + dt.timedelta(minutes=i),
