@@ -29,6 +29,18 @@ def test_tree_fits_training_rows_exactly():
     assert np.allclose(rf.predict_tree(tree, X), y)
 
 
+def test_trees_grown_side_by_side_are_those_grown_alone(monkeypatch):
+    rng = np.random.default_rng(8)
+    X, y = rng.integers(0, 30, (200, 5)).astype(float), rng.random(200)
+    calls, grow = [], rf.grow_trees
+    monkeypatch.setattr(rf, "grow_trees", lambda *a: calls.append(a[4]) or grow(*a))
+    together = rf.fit_forest(X, y, 12, max_depth=9, min_leaf=2)
+    monkeypatch.setattr(rf, "ROWS_AT_ONCE", 1)
+    alone = rf.fit_forest(X, y, 12, max_depth=9, min_leaf=2)
+    assert calls == [12] + [1] * 12
+    assert all(np.array_equal(a[name], b[name]) for a, b in zip(together, alone, strict=True) for name in a)
+
+
 def test_forest_is_repeatable_and_learns():
     rng = np.random.default_rng(4)
     X = rng.normal(size=(400, 5))
