@@ -216,6 +216,22 @@ def test_trees_do_not_depend_on_where_they_grow(spark, settings):
     assert all((expected[key] == found[key]).all() for key in expected)
 
 
+def test_upper_levels_store_no_row_per_tree(spark, monkeypatch):
+    """A node at the depth limit is a leaf, however few rows it has, and only sums are kept per tree."""
+    from tickcast.operators import tree_levels
+
+    stored, materialize = [], tree_levels.materialize
+    monkeypatch.setattr(tree_levels, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    rng = np.random.default_rng(5)
+    rows = [("AAA", i, [float(v) for v in rng.normal(size=5)], float(rng.normal())) for i in range(300)]
+    train = spark.createDataFrame(rows, "symbol string, row_no long, x array<double>, target double")
+    X = np.array([r[2] for r in rows])
+    expected = tree_sums(modeling.fit_forest_trees(train, 8, 8, max_depth=2), X)
+    found = tree_sums(modeling.fit_forest_trees(train, 8, 8, rows_per_task=100, max_depth=2), X)
+    assert all((expected[key] == found[key]).all() for key in expected) and len(found) == 8
+    assert stored and sum(df.count() for df in stored) < 8 * 300
+
+
 def test_a_target_that_is_not_finite_is_an_error_of_its_symbol(spark):
     rows = [(s, i, [float(i)] * 5, v) for s, v in (("BAD", float("nan")), ("BIG", float("inf")), ("OK", 1.0))
             for i in range(3)]
