@@ -216,6 +216,14 @@ def test_trees_do_not_depend_on_where_they_grow(spark, settings):
     assert all((expected[key] == found[key]).all() for key in expected)
 
 
+def test_small_forests_grow_in_many_tasks(spark):
+    """Few bytes can take long to fit, so their size must not decide how many tasks share the work."""
+    rows = [(f"S{k}", i, [float(i * k)] * 5, float(i)) for k in range(8) for i in range(40)]
+    train = spark.createDataFrame(rows, "symbol string, row_no long, x array<double>, target double")
+    trees = modeling.fit_forest_trees(train, 4, 1).select(F.spark_partition_id().alias("task"))
+    assert trees.count() == 32 and trees.distinct().count() > 4
+
+
 def test_upper_levels_store_no_row_per_tree(spark, monkeypatch):
     """A node at the depth limit is a leaf, however few rows it has, and only sums are kept per tree."""
     from tickcast.operators import tree_levels
