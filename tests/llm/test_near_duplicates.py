@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.helpers import documents, sentence, words_of
-from tickcast.llm import minhash_dedup
+from tickcast.llm import components, minhash_dedup
 from tickcast.llm.components import components_by_leaders, connected_components
 from tickcast.llm.embedding_dedup import lattice_points, similar_vectors
 from tickcast.llm.minhash_dedup import (drop_near_duplicates, estimated_similarity, near_duplicates,
@@ -133,6 +133,19 @@ def test_members_with_dissimilar_leaders_are_linked(spark, size):
     assert {tuple(r) for r in found.collect()} == {(i, min(link)) for link in links for i in link}
 
 
+def test_groups_whose_members_all_met_are_not_carried_on(spark, monkeypatch):
+    """Groups of two unlike members are done after one round."""
+    carried, spread_groups = [], components._spread_groups
+    monkeypatch.setattr(components, "_spread_groups", lambda *args: carried.append(spread_groups(*args)) or carried[-1])
+    pairs = spark.range(2, 42).selectExpr("id div 2 AS band", "id")
+    members = pairs.unionByName(spark.createDataFrame([(0, i) for i in (0, 1, 100, 101)], "band long, id long"))
+    alike = F.col("a").isin(0, 100) & F.col("b").isin(1, 101)
+    found = components_by_leaders(members, lambda rows: rows.where(alike), None, None, (
+        lambda ids: ids.withColumn("item", F.col("id")), lambda left, right: np.ones((len(left), len(right)), bool)))
+    assert {tuple(r) for r in found.collect()} == {(0, 0), (1, 0), (100, 0), (101, 0)}
+    assert [{r.id for r in groups.collect()} - {0, 1, 100, 101} for groups in carried] == [set()] * len(carried) != []
+
+
 def test_blocks_of_sets_match_single_comparisons():
     rng = np.random.default_rng(13)
     pool = np.unique(rng.integers(0, 2 ** 64 - 1, 9000, np.uint64))

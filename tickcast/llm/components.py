@@ -68,12 +68,13 @@ def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], Data
 
     ``members`` has ``(band, id)``; ``verify`` keeps the similar ones of pairs
     ``(a, b)``. In a group, each member is compared with a leader, the member that
-    shares the most groups, so a group of n copies costs n comparisons. As long as
-    a round finds links, groups that still span several components choose another
-    leader. Members of different components that are left in a group are then all
-    compared in blocks, for which ``items`` gives ``(id, item)`` of ids and ``alike``
-    the matrix of similar items of two blocks. Where only few are left, ``hints``, two
-    such functions for smaller items, may first tell the pairs worth verifying.
+    shares the most groups, so a group of n copies costs n comparisons. A leader then
+    leaves the group, as it has met all members. As long as a round finds links, groups
+    that still span several components choose another leader. Members of different
+    components that are left in a group are then all compared in blocks, for which
+    ``items`` gives ``(id, item)`` of ids and ``alike`` the matrix of similar items of
+    two blocks. Where only few are left, ``hints``, two such functions for smaller
+    items, may first tell the pairs worth verifying.
     ``traits`` are small values ``(id, trait)`` and a test of two of them that similar
     items pass; members that fail it against their leader are not sent to ``verify``.
     Returns ``(id, component_id)`` for items with links.
@@ -105,7 +106,7 @@ def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], Data
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
-        groups = _spread_groups(met, connected_components(links), tasks)
+        groups = _spread_groups(met.where("NOT led"), connected_components(links), tasks)
     left = _never_compared(met, tasks)
     few, many = left.where(F.col("others") <= FEW), left.where(F.col("others") > FEW)
     for rest in (few, many):
