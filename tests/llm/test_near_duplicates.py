@@ -146,6 +146,19 @@ def test_groups_whose_members_all_met_are_not_carried_on(spark, monkeypatch):
     assert [{r.id for r in groups.collect()} - {0, 1, 100, 101} for groups in carried] == [set()] * len(carried) != []
 
 
+def test_rows_carried_on_do_not_grow_with_the_square_of_a_group(spark, monkeypatch):
+    """Each leader of a chain is similar to the next member only, so a round joins just one."""
+    carried, spread_groups = [], components._spread_groups
+    monkeypatch.setattr(components, "_spread_groups", lambda *args: carried.append(spread_groups(*args)) or carried[-1])
+    found = components_by_leaders(
+        spark.range(20).selectExpr("1L AS band", "id"),
+        lambda pairs: pairs.mapInPandas(lambda parts: (p[p.b - p.a == 1] for p in parts), "a long, b long"),
+        lambda ids: ids.selectExpr("id", "id AS item"),
+        lambda left, right: np.abs(np.subtract.outer(left.to_numpy(), right.to_numpy())) == 1)
+    assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(20)}
+    assert 0 < sum(groups.count() for groups in carried) <= 2 * 20
+
+
 def test_blocks_of_sets_match_single_comparisons():
     rng = np.random.default_rng(13)
     pool = np.unique(rng.integers(0, 2 ** 64 - 1, 9000, np.uint64))

@@ -69,19 +69,21 @@ def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], Data
     ``members`` has ``(band, id)``; ``verify`` keeps the similar ones of pairs
     ``(a, b)``. In a group, each member is compared with a leader, the member that
     shares the most groups, so a group of n copies costs n comparisons. A leader then
-    leaves the group, as it has met all members. As long as a round finds links, groups
-    that still span several components choose another leader. Members of different
-    components that are left in a group are then all compared in blocks, for which
-    ``items`` gives ``(id, item)`` of ids and ``alike`` the matrix of similar items of
-    two blocks. Where only few are left, ``hints``, two such functions for smaller
-    items, may first tell the pairs worth verifying.
+    leaves the group, as it has met all members. Groups that still span several
+    components choose another leader, as long as a round finds links and at least halves
+    the members of such groups; all rounds together thus carry at most twice the rows of
+    ``members`` on. Members of different components that are left in a group are then all
+    compared in blocks, for which ``items`` gives ``(id, item)`` of ids and ``alike`` the
+    matrix of similar items of two blocks. Where only few are left, ``hints``, two such
+    functions for smaller items, may first tell the pairs worth verifying.
     ``traits`` are small values ``(id, trait)`` and a test of two of them that similar
     items pass; members that fail it against their leader are not sent to ``verify``.
     Returns ``(id, component_id)`` for items with links.
     """
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(members.join(sizes, "band"))
-    tasks = tasks_for(members.count())
+    carried = members.count()
+    tasks = tasks_for(carried)
     members = members.coalesce(tasks)
     scores = members.groupBy("id").agg(F.sum("size").alias("score")).coalesce(tasks)
     trait, passes = traits or (None, lambda one, other: F.lit(True))
@@ -102,12 +104,15 @@ def components_by_leaders(members: DataFrame, verify: Callable[[DataFrame], Data
         pairs = met.where("compare").select(
             F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         found = materialize(verify(pairs.coalesce(tasks)))
-        met = met.withColumn("led", F.col("led") | (F.col("id") == F.col("leader"))).select(*groups.columns)
+        groups = met.withColumn("led", F.col("led") | (F.col("id") == F.col("leader"))).select(*groups.columns)
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
-        groups = _spread_groups(met.where("NOT led"), connected_components(links), tasks)
-    left = _never_compared(met, tasks)
+        groups = _spread_groups(groups.where("NOT led"), connected_components(links), tasks)
+        before, carried = carried, groups.count()
+        if 2 * carried > before:
+            break
+    left = _never_compared(groups, tasks)
     few, many = left.where(F.col("others") <= FEW), left.where(F.col("others") > FEW)
     for rest in (few, many):
         if not rest.isEmpty():
@@ -148,24 +153,31 @@ def _dealt_blocks(members: DataFrame, items: Callable[[DataFrame], DataFrame]) -
     """The members with their items, once for each pair of blocks ``low, high`` that theirs belongs to.
 
     Members outside the largest component are dealt into the first blocks of their
-    group, and these are compared with each other and with all further blocks.
+    group, and these are compared with each other and with all further blocks. A group
+    no larger than a block is compared in one task, for which no member is repeated.
     """
     prepare_workers(members.sparkSession)
     first, further = (F.ceil(F.col(c) / BLOCK_MEMBERS).cast("int") for c in ("others", "main"))
+    whole = F.col("others") + F.col("main") <= BLOCK_MEMBERS
     dealt = F.xxhash64("id", "band")
     placed = (members.withColumn("block", F.when(F.col("other"), F.pmod(dealt, first))
                                  .otherwise(first + F.pmod(dealt, further)).cast("int"))
               .withColumn("with", F.explode(F.sequence(
-                  F.lit(0), first - 1 + F.when(F.col("other"), further).otherwise(0))))
-              .select("band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
+                  F.lit(0), F.when(whole, 0).otherwise(first - 1 + F.when(F.col("other"), further).otherwise(0)))))
+              .select("band", F.least("block", "with").alias("low"),
+                      F.when(whole, 0).otherwise(F.greatest("block", "with")).alias("high"),
                       "block", "id", "component_id"))
     return placed.join(items(members.select("id").distinct()), "id")
 
 
 def _compared(rows: pa.Table, alike: Callable[[pa.Array, pa.Array], np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Which members of two blocks are alike and of different components, and the blocks' ids."""
-    left, right = (rows.filter(pa.array(rows["block"].to_numpy() == rows[side][0].as_py()))
-                   for side in ("low", "high"))
+    """Which members of two blocks are alike and of different components, and the blocks' ids.
+
+    Where both are the same, its members are compared with all rows.
+    """
+    low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
+    left = rows.filter(pa.array(rows["block"].to_numpy() == low))
+    right = rows if low == high else rows.filter(pa.array(rows["block"].to_numpy() == high))
     if not len(left) or not len(right):
         return np.zeros((0, 0), bool), np.empty(0, np.int64), np.empty(0, np.int64)
     apart = left["component_id"].to_numpy()[:, None] != right["component_id"].to_numpy()
